@@ -22,6 +22,11 @@ def to_cents(col: Column | str) -> Column:
     return _c(col).cast(CENTS_TYPE)
 
 
+def zero_cents() -> Column:
+    """A ``decimal(18,2)`` zero."""
+    return F.lit(0).cast(CENTS_TYPE)
+
+
 def sum_cents(col: Column | str) -> Column:
     """Exact sum of amounts in cents, as double; NULL when every value is NULL."""
     return F.sum(to_cents(col)).cast("double")
