@@ -116,13 +116,18 @@ class WarehouseTable:
             raise FileNotFoundError(f"warehouse table {self.name} does not exist")
         return self.spark.read.schema(self.schema()).parquet(self.snapshot_path(v))
 
-    def _commit(self, df: DataFrame, schema: T.StructType) -> tuple[int, int]:
+    def meta(self) -> dict:
+        """Caller metadata stored with the current commit (empty when none)."""
+        v = self.current_version()
+        return self._marker(v).get("meta", {}) if v is not None else {}
+
+    def _commit(self, df: DataFrame, schema: T.StructType, meta: dict | None = None) -> tuple[int, int]:
         """Write ``df`` as the next snapshot, then claim its commit marker."""
         version = (self.current_version() or 0) + 1
         target = self.snapshot_path(version)
         cast = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
         report = observed_write(cast, target, f"{self.name}@{version}")
-        marker = json.dumps({"schema": schema.jsonValue(), "rows": report.rows})
+        marker = json.dumps({"schema": schema.jsonValue(), "rows": report.rows, "meta": meta or {}})
         fs = _fs(self.spark, self.path)
         out = fs.create(_jpath(self.spark, f"{self._commits_dir()}/{version:08d}"), False)
         try:
@@ -144,11 +149,20 @@ class WarehouseTable:
         version, rows = self._commit(df, schema)
         return LoadReport(self.name, rows, rows, version)
 
-    def truncate_reload(self, batch: DataFrame) -> LoadReport:
+    def truncate_reload(self, batch: DataFrame, meta: dict | None = None) -> LoadReport:
         """Replace the contents with ``batch`` in one step, keeping the definition."""
-        version, rows = self._commit(batch, self.schema())
+        version, rows = self._commit(batch, self.schema(), meta)
         return LoadReport(self.name, rows, rows, version)
 
+    def replace_keys(self, rows: DataFrame, keys_df: DataFrame, keys: Sequence[str],
+                     meta: dict | None = None) -> LoadReport:
+        """Drop every row whose key is in ``keys_df``, add ``rows``, commit in one step."""
+        current = self.read()
+        merged = (current.join(keys_df.select(*keys).distinct(), list(keys), "left_anti")
+                  .unionByName(rows.select(*current.columns)))
+        version, n = self._commit(merged, self.schema(), meta)
+        return LoadReport(self.name, 0, n, version)
+
 
 def check_and_fold_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key with ``_bad`` set when the key is NULL or has two different rows."""
