@@ -40,8 +40,8 @@ def _small_star(sym: DataFrame) -> DataFrame:
     return spokes.unionByName(centre).filter(F.col("u") != F.col("v"))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100,
-                         checkpoint_every: int = 2) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
+                         max_rounds: int = 100) -> DataFrame:
     """``node, component``: each node with the smallest node of its component.
 
     ``edges`` has columns ``src, dst`` (undirected); ``nodes`` (column
@@ -51,9 +51,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     prev = None
     for i in range(max_rounds):
         star = _undirected(_large_star(sym).withColumnsRenamed({"u": "src", "v": "dst"}))
-        star = _undirected(_small_star(star).withColumnsRenamed({"u": "src", "v": "dst"}))
-        if (i + 1) % checkpoint_every == 0:
-            star = star.checkpoint()
+        star = _undirected(_small_star(star).withColumnsRenamed({"u": "src", "v": "dst"})).checkpoint()
         signature = star.agg(F.count(F.lit(1)).alias("n"),
                              F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")).first()
         sym = star

@@ -103,7 +103,7 @@ def land_days(orders: DataFrame, bronze_root: str, first: dt.date, last: dt.date
     spark = orders.sparkSession
     before = existing_day_partitions(spark, bronze_root)
     batch = extract_days(orders, first, last)
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (batch.repartition(DAY_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY_COLUMN).parquet(bronze_root))
     landed = {r[0] for r in batch.select(DAY_COLUMN).distinct().collect()}
     empty = spark.createDataFrame([], ORDERS.schema)
