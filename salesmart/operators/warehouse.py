@@ -20,16 +20,15 @@ from __future__ import annotations
 
 import json
 import logging
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.operators.quality import any_null
-from salesmart.sources.lake import observed_write
+from salesmart.sources.lake import counted_write
 
 log = logging.getLogger("salesmart")
 
@@ -126,7 +125,7 @@ class WarehouseTable:
         version = (self.current_version() or 0) + 1
         target = self.snapshot_path(version)
         cast = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
-        report = observed_write(cast, target, f"{self.name}@{version}")
+        report = counted_write(cast, target, f"{self.name}@{version}")
         marker = json.dumps({"schema": schema.jsonValue(), "rows": report.rows, "meta": meta or {}})
         fs = _fs(self.spark, self.path)
         out = fs.create(_jpath(self.spark, f"{self._commits_dir()}/{version:08d}"), False)
@@ -182,12 +181,10 @@ def stage_batch(batch: DataFrame, keys: Sequence[str], staging_path: str) -> tup
     values; nothing is written to a target in that case.
     """
     spark = batch.sparkSession
-    folded = check_and_fold_keys(batch, keys)
-    obs = Observation(f"stage-{uuid.uuid4().hex}")
-    observed = folded.observe(obs, F.count(F.lit(1)).alias("rows"),
-                              F.count(F.when(F.col("_bad"), 1)).alias("bad"))
-    observed.write.mode("overwrite").parquet(staging_path)
-    metrics = obs.get
+    check_and_fold_keys(batch, keys).write.mode("overwrite").parquet(staging_path)
+    metrics = (spark.read.parquet(staging_path)
+               .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("_bad"), 1)).alias("bad"))
+               .first().asDict())
     if metrics.get("bad", 0):
         remove_own_path(spark, staging_path)
         raise KeyViolation(f"{metrics['bad']} key values are NULL or carry different rows")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.contracts import LINES
 from salesmart.session import run_dir
 from salesmart.sources.files import parquet_roundtrip
-from salesmart.sources.lake import observed_write
+from salesmart.sources.lake import counted_write
 from salesmart.sources.tables import SourceTables
 
 AUDIT_COLUMNS = ("created_at", "updated_at")
@@ -35,7 +35,7 @@ def load_lines_with_audit_defaults(batch: DataFrame, target: str, load_time: dt.
     spark = batch.sparkSession
     rows = with_audit_defaults(batch, load_time)
     typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LINES.schema.fields])
-    observed_write(typed, target, "order_lines", mode="append")
+    counted_write(typed, target, "order_lines", mode="append")
     return spark.read.schema(LINES.schema).parquet(target)
 
 

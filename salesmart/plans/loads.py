@@ -24,7 +24,7 @@ from salesmart.contracts import LINES, ORDERS, PAYMENTS, PRODUCTS, TableContract
 from salesmart.functions.timestamps import is_valid_timestamp_text, parse_timestamp_lenient, to_day
 from salesmart.operators.warehouse import LoadReport, WarehouseTable, _fs, _jpath, upsert
 from salesmart.session import run_dir
-from salesmart.sources.lake import Lake, observed_write
+from salesmart.sources.lake import Lake, counted_write
 from salesmart.sources.tables import SourceTables
 
 log = logging.getLogger("salesmart")
@@ -129,7 +129,7 @@ def incremental_day_load(orders: DataFrame, bronze_root: str, target: WarehouseT
     spark = orders.sparkSession
     batch = orders.filter(day_range_filter(day, day))
     path = _partition_path(bronze_root, day)
-    observed_write(batch, path, f"bronze/ecom/shop_orders/{DAY_COLUMN}={day}")
+    counted_write(batch, path, f"bronze/ecom/shop_orders/{DAY_COLUMN}={day}")
     landed = spark.read.schema(ORDERS.schema).parquet(path)
     return upsert_contract(target, landed, ORDERS, staging)
 
@@ -249,7 +249,7 @@ def apply_order_updates(target: WarehouseTable, updates: DataFrame, quarantine_p
     to the quarantine dataset, with rows lacking an order id.
     """
     applied, quarantined = split_feed(updates)
-    q = observed_write(quarantined, quarantine_path, "orders_quarantine")
+    q = counted_write(quarantined, quarantine_path, "orders_quarantine")
     load = upsert_contract(target, applied, ORDERS, staging)
     return FeedReport(load.staged_rows, q.rows, load)
 

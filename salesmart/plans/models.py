@@ -13,8 +13,8 @@ import logging
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -75,6 +75,30 @@ def _assembled(columns) -> list:
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)]
 
 
+def binned_auc(scored: DataFrame, label: str = "label", bins: int = 10000) -> float:
+    """Area under the ROC curve from the positive-class probability, in ``bins`` score bins.
+
+    Counts per bin come from one aggregation, and the running sum runs over
+    at most ``bins + 1`` rows, so the metric needs no global sort of the rows.
+    Scores sharing a bin count as ties (half credit).
+    """
+    p1 = vector_to_array("probability")[1]
+    per_bin = (scored.select(F.floor(p1 * bins).alias("bin"), F.col(label).alias("y"))
+               .groupBy("bin").agg(F.sum("y").alias("pos"), F.sum(1 - F.col("y")).alias("neg")))
+    w = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    r = per_bin.select("pos", "neg", F.coalesce(F.sum("neg").over(w), F.lit(0.0)).alias("neg_below"))
+    tot = r.agg(F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("a"),
+                F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
+    if not tot["p"] or not tot["n"]:
+        return float("nan")
+    return float(tot["a"] / (tot["p"] * tot["n"]))
+
+
+def rmse(scored: DataFrame, label: str) -> float:
+    """Root mean squared error of ``prediction`` against ``label``."""
+    return float(scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col(label)) ** 2))).first()[0])
+
+
 def _time_split(df: DataFrame, col: str, train_share: float = 0.8) -> tuple[DataFrame, DataFrame]:
     """Earlier rows train, later rows test; the cut is an approximate quantile of ``col``."""
     seconds = df.select(F.unix_timestamp(F.col(col).cast("timestamp")).alias("t"))
@@ -99,7 +123,7 @@ def late_delivery_model(orders: DataFrame, lines: DataFrame, products: DataFrame
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
+    auc = binned_auc(scored)
     stats = scored.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("late_rate"),
                        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")).first()
     n_train = train.count()
@@ -127,7 +151,7 @@ def delivery_time_model(orders: DataFrame, lines: DataFrame, products: DataFrame
     model = pipeline.fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
-    rmse = RegressionEvaluator(labelCol="days", metricName="rmse").evaluate(model.transform(test))
+    test_rmse = rmse(model.transform(test), "days")
     open_orders = f.filter(F.col("order_status").isin(*OPEN_STATUSES))
     pred = model.transform(open_orders)
     days = F.greatest(F.col("prediction"), F.lit(0.0))
@@ -135,7 +159,7 @@ def delivery_time_model(orders: DataFrame, lines: DataFrame, products: DataFrame
         "order_id", "order_status", "order_purchase_timestamp",
         days.alias("predicted_days"),
         F.date_add(F.to_date("order_purchase_timestamp"), F.round(days).cast("int")).alias("predicted_delivery_date"),
-        F.lit(float(rmse)).alias("test_rmse_days"))
+        F.lit(test_rmse).alias("test_rmse_days"))
 
 
 def product_size_clusters(products: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:

@@ -16,7 +16,7 @@ from salesmart.functions.timestamps import is_valid_timestamp_text
 from salesmart.operators.quality import (any_bad_value, key_text, key_violations, orphan_values,
                                          type_violations)
 from salesmart.session import run_dir
-from salesmart.sources.lake import observed_write
+from salesmart.sources.lake import counted_write
 from salesmart.sources.tables import SourceTables
 
 #: Child column -> parent column references checked by ``check_foreign_key``.
@@ -151,11 +151,11 @@ def quarantine_bad_orders(orders: DataFrame, out_dir: str) -> tuple[DataFrame, d
     """
     spark = orders.sparkSession
     staged = f"{out_dir}/classified"
-    observed_write(classify_orders(orders), staged, "orders_classified")
+    counted_write(classify_orders(orders), staged, "orders_classified")
     classified = spark.read.parquet(staged)
-    clean = observed_write(conform(classified.filter(F.col("reason").isNull()), ORDERS),
+    clean = counted_write(conform(classified.filter(F.col("reason").isNull()), ORDERS),
                            f"{out_dir}/clean", "orders_clean")
-    bad = observed_write(classified.filter(F.col("reason").isNotNull()).select("order_id", "reason"),
+    bad = counted_write(classified.filter(F.col("reason").isNotNull()).select("order_id", "reason"),
                          f"{out_dir}/quarantine", "orders_quarantine")
     return spark.read.parquet(bad.path), {"clean": clean.rows, "quarantined": bad.rows}
 

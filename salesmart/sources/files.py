@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.contracts import SOURCE_TABLES, TableContract
-from salesmart.sources.lake import WriteReport, observed_write
+from salesmart.sources.lake import WriteReport, counted_write
 
 #: How the source database writes NULL in bulk-export files.
 NULL_MARKER = "\\N"
@@ -40,7 +40,7 @@ def bulk_load(spark: SparkSession, csv_root: str, target_root: str,
     reports = []
     for c in contracts:
         df = read_bulk_csv(spark, f"{csv_root}/{c.name}", c.schema)
-        reports.append(observed_write(df, f"{target_root}/{c.name}", c.name))
+        reports.append(counted_write(df, f"{target_root}/{c.name}", c.name))
     return reports
 
 
@@ -58,7 +58,7 @@ def read_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 def land_csv(spark: SparkSession, src: str, dest: str, schema: T.StructType) -> WriteReport:
     """Copy a header CSV dataset into the lake as header CSV, values unchanged."""
     df = spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(src)
-    return observed_write(df, dest, dest.rsplit("/", 1)[-1], fmt="csv", options={"header": "true"})
+    return counted_write(df, dest, dest.rsplit("/", 1)[-1], fmt="csv", options={"header": "true"})
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -88,7 +88,7 @@ def read_json_records(spark: SparkSession, schema: T.StructType, line_paths: lis
 
 def write_json(df: DataFrame, path: str) -> WriteReport:
     """JSON lines that write null fields instead of omitting them."""
-    return observed_write(df, path, path.rsplit("/", 1)[-1], fmt="json",
+    return counted_write(df, path, path.rsplit("/", 1)[-1], fmt="json",
                           options={"ignoreNullFields": "false"})
 
 
@@ -111,6 +111,6 @@ def csv_roundtrip(spark: SparkSession, schema: T.StructType, src: str, lake_path
 def parquet_roundtrip(df: DataFrame, lake_path: str, export_path: str) -> DataFrame:
     """Land a table as Parquet in the lake, export it again, and read the export back."""
     spark = df.sparkSession
-    observed_write(df, lake_path, "lake copy")
-    observed_write(spark.read.schema(df.schema).parquet(lake_path), export_path, "export")
+    counted_write(df, lake_path, "lake copy")
+    counted_write(spark.read.schema(df.schema).parquet(lake_path), export_path, "export")
     return spark.read.schema(df.schema).parquet(export_path)

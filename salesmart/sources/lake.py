@@ -1,7 +1,10 @@
 """The bronze/silver/gold lake: Parquet datasets named ``<layer>/<schema>/<table>``.
 
-Every write reports its dataset, path and row count. The count comes from an
-``Observation`` attached to the write itself, so no second scan is needed.
+Every write reports its dataset, path and row count. For Parquet the count
+is answered from the written files' footers, so the data is not scanned
+again. (An ``Observation`` on the write would also avoid the scan, but once a
+session has used one, Spark 4.1 can no longer serialize closures that hold
+the session, which breaks Spark ML transforms later in the same session.)
 """
 
 from __future__ import annotations
@@ -9,8 +12,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger("salesmart")
 
@@ -28,18 +30,23 @@ def dataset_path(root: str, layer: str, schema: str, table: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{schema}/{table}"
 
 
-def observed_write(df: DataFrame, path: str, dataset: str, mode: str = "overwrite",
+def counted_write(df: DataFrame, path: str, dataset: str, mode: str = "overwrite",
                    fmt: str = "parquet", partition_by: list[str] | None = None,
                    options: dict[str, str] | None = None) -> WriteReport:
-    """Write ``df`` and return its row count, measured during the write."""
-    obs = Observation(f"write:{dataset}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).format(fmt)
+    """Write ``df`` and return the row count of what was written."""
+    spark = df.sparkSession
+    writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save(path)
-    rows = int(obs.get.get("rows", 0)) if obs.get else 0
+    if mode == "append":
+        rows = df.count()
+    elif fmt == "parquet":
+        rows = spark.read.parquet(path).count()
+    else:
+        rows = spark.read.schema(df.schema).options(**(options or {})).format(fmt).load(path).count()
     report = WriteReport(dataset, path, rows)
     log.info("wrote %s to %s: %d rows", dataset, path, rows)
     return report
@@ -58,7 +65,7 @@ class Lake:
     def write(self, df: DataFrame, layer: str, schema: str, table: str,
               partition_by: list[str] | None = None) -> WriteReport:
         """Replace the dataset ``layer/schema/table`` with ``df``."""
-        return observed_write(df, self.path(layer, schema, table), f"{layer}/{schema}/{table}",
+        return counted_write(df, self.path(layer, schema, table), f"{layer}/{schema}/{table}",
                               partition_by=partition_by)
 
     def read(self, layer: str, schema: str, table: str, schema_ddl=None) -> DataFrame:
