@@ -93,18 +93,17 @@ def category_association_rules(orders: DataFrame, lines: DataFrame, products: Da
                .groupBy("order_id").agg(F.collect_set("idx").alias("items")))
     counts = (baskets.select("items").mapInArrow(_cooccurrence(max(len(names), 1)), "a int, b int, n long")
               .groupBy("a", "b").agg(F.sum("n").alias("n")))
-    n_baskets = baskets.agg(F.count(F.lit(1)).alias("n_baskets")).withColumn("_one", F.lit(1))
+    n_baskets = baskets.count()
     single = counts.filter(F.col("a") == F.col("b")).select(F.col("a").alias("i"), F.col("n").alias("ni"))
     pairs = counts.filter((F.col("a") != F.col("b")) & (F.col("n") >= min_support))
     names_a = index.select(F.col("idx").alias("a"), F.col("product_category_name_english").alias("antecedent"))
     names_b = index.select(F.col("idx").alias("b"), F.col("product_category_name_english").alias("consequent"))
     return (pairs.join(single.withColumnRenamed("i", "a").withColumnRenamed("ni", "na"), "a")
             .join(single.withColumnRenamed("i", "b").withColumnRenamed("ni", "nb"), "b")
-            .withColumn("_one", F.lit(1)).join(F.broadcast(n_baskets), "_one")
             .join(F.broadcast(names_a), "a").join(F.broadcast(names_b), "b")
             .select("antecedent", "consequent", F.col("n").cast("bigint").alias("support"),
                     (F.col("n") / F.col("na")).alias("confidence"),
-                    ((F.col("n") / F.col("na")) / (F.col("nb") / F.col("n_baskets"))).alias("lift")))
+                    ((F.col("n") / F.col("na")) / (F.col("nb") / F.lit(float(n_baskets)))).alias("lift")))
 
 
 # ---------------------------------------------------------------- jobs

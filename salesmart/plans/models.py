@@ -193,9 +193,11 @@ def category_demand_forecast(mart: DataFrame, horizon: int = 3, history: int = 1
     m = (mart.filter(F.col("monthly").isNotNull() & F.col("category").isNotNull())
          .withColumn("month_date", F.to_date(F.concat("monthly", F.lit("-01"))))
          .withColumn("t", (F.year("month_date") * 12 + F.month("month_date")).cast("double")))
-    last = m.agg(F.max("t").alias("t_last")).withColumn("_one", F.lit(1))
-    recent = (m.withColumn("_one", F.lit(1)).join(F.broadcast(last), "_one")
-              .filter(F.col("t") > F.col("t_last") - history))
+    t_last = m.agg(F.max("t")).first()[0]
+    if t_last is None:
+        return mart.sparkSession.createDataFrame(
+            [], "category string, monthly string, months_ahead int, forecast_bills double")
+    recent = m.withColumn("t_last", F.lit(float(t_last))).filter(F.col("t") > F.col("t_last") - history)
     fit = recent.groupBy("category").agg(
         F.expr("regr_slope(total_bills, t)").alias("slope"),
         F.expr("regr_intercept(total_bills, t)").alias("intercept"),

@@ -65,9 +65,8 @@ def heavy_hitter_products(lines: DataFrame, min_share: float = 0.01) -> DataFram
     and partition; the share is the exact count over the exact total.
     """
     per = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = lines.agg(F.count(F.lit(1)).alias("total")).withColumn("_one", F.lit(1))
-    return (per.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-            .select("product_id", (F.col("n") / F.col("total")).alias("share_est"))
+    total = lines.count()
+    return (per.select("product_id", (F.col("n") / F.lit(float(max(total, 1)))).alias("share_est"))
             .filter(F.col("share_est") >= min_share))
 
 
