@@ -1,13 +1,17 @@
 """Warehouse tables on plain Parquet: replace, truncate-and-reload and keyed upsert.
 
 Parquet has no ``MERGE`` and overwriting a path that the same plan reads
-destroys it. A warehouse table is therefore a folder of immutable snapshots,
-``<table>/v/<n>/``, plus a commit marker ``<table>/_commits/<n>`` that is
-created (exclusively) only after snapshot n is fully written. Readers use
-the highest committed snapshot, so a load is one atomic step: a crash before
-the marker leaves the previous contents, and two writers racing for the same
-marker cannot both win. The marker also records the table definition, so
-truncate-and-reload keeps column types and nullability.
+destroys it. A warehouse table is therefore a set of immutable segment
+folders, ``<table>/s/<n>/``, plus a commit marker ``<table>/_commits/<n>``
+created exclusively once the new segment is fully written. The marker lists
+the segments of that version and records the table definition, so readers
+always see one committed version, a crash before the marker leaves the
+previous contents, two writers racing for the same marker cannot both win,
+and truncate-and-reload keeps column types and nullability.
+
+A keyed load writes one new segment: new keys are appended, and only the
+segments holding a key of the batch are rewritten into it, so the cost of a
+daily load follows the batch rather than the whole table.
 
 The upsert checks its batch with one aggregation per key: exact repeats fold
 together and the smallest and largest whole row per key must agree, so a
@@ -62,12 +66,21 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 
 
 class WarehouseTable:
-    """A typed table kept as committed Parquet snapshots under ``path``."""
+    """A typed table kept as committed Parquet segments under ``path``.
+
+    A commit lists the segment folders that make up the table; a load writes
+    at most one new segment and lists it with the segments it keeps, so an
+    upsert whose keys are all new only appends, and one that replaces rows
+    rewrites just the segments that held them. Segments are never changed
+    after they are written; when a table has more than ``max_segments`` the
+    next merge folds them all into one.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, name: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None, max_segments: int = 32):
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = name or self.path.rsplit("/", 1)[-1]
+        self.max_segments = max_segments
 
     # -- commit log
     def _commits_dir(self) -> str:
@@ -99,48 +112,64 @@ class WarehouseTable:
             stream.close()
         return json.loads(text)
 
-    def schema(self) -> T.StructType:
+    def _current(self) -> dict:
         v = self.current_version()
         if v is None:
             raise FileNotFoundError(f"warehouse table {self.name} does not exist")
-        return T.StructType.fromJson(self._marker(v)["schema"])
+        return self._marker(v)
+
+    def schema(self) -> T.StructType:
+        return T.StructType.fromJson(self._current()["schema"])
 
-    def snapshot_path(self, version: int) -> str:
-        return f"{self.path}/v/{version:08d}"
+    def segments(self) -> list[str]:
+        """Folders (relative to the table) of the current commit."""
+        return list(self._current()["segments"])
+
+    def _read_segments(self, segments: Sequence[str], schema: T.StructType) -> DataFrame:
+        if not segments:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{s}" for s in segments])
 
     def read(self) -> DataFrame:
         """The committed contents (empty with the definition's schema if empty)."""
-        v = self.current_version()
-        if v is None:
-            raise FileNotFoundError(f"warehouse table {self.name} does not exist")
-        return self.spark.read.schema(self.schema()).parquet(self.snapshot_path(v))
+        cur = self._current()
+        return self._read_segments(cur["segments"], T.StructType.fromJson(cur["schema"]))
 
     def meta(self) -> dict:
         """Caller metadata stored with the current commit (empty when none)."""
         v = self.current_version()
         return self._marker(v).get("meta", {}) if v is not None else {}
 
-    def _commit(self, df: DataFrame, schema: T.StructType, meta: dict | None = None) -> tuple[int, int]:
-        """Write ``df`` as the next snapshot, then claim its commit marker."""
+    def _commit(self, df: DataFrame | None, schema: T.StructType, meta: dict | None = None,
+                keep: Sequence[str] = ()) -> tuple[int, int]:
+        """Write ``df`` as a new segment, then claim the next commit marker.
+
+        The commit lists ``keep`` plus the new segment; rows of the table are
+        the rows of its listed segments.
+        """
         version = (self.current_version() or 0) + 1
-        target = self.snapshot_path(version)
-        cast = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
-        report = counted_write(cast, target, f"{self.name}@{version}")
-        marker = json.dumps({"schema": schema.jsonValue(), "rows": report.rows, "meta": meta or {}})
+        segments = list(keep)
+        if df is not None:
+            segment = f"s/{version:08d}"
+            cast = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+            counted_write(cast, f"{self.path}/{segment}", f"{self.name}@{version}")
+            segments.append(segment)
+        rows = self._read_segments(segments, schema).count()
+        marker = json.dumps({"schema": schema.jsonValue(), "segments": segments, "rows": rows,
+                             "meta": meta or {}})
         fs = _fs(self.spark, self.path)
         out = fs.create(_jpath(self.spark, f"{self._commits_dir()}/{version:08d}"), False)
         try:
             out.write(bytearray(marker.encode("utf-8")))
         finally:
             out.close()
-        log.info("committed %s version %d: %d rows", self.name, version, report.rows)
-        return version, report.rows
+        log.info("committed %s version %d: %d segments, %d rows", self.name, version, len(segments), rows)
+        return version, rows
 
     # -- load modes
     def create(self, schema: T.StructType) -> int:
         """Define the table with ``schema`` and no rows, replacing any earlier definition."""
-        empty = self.spark.createDataFrame([], schema)
-        return self._commit(empty, schema)[0]
+        return self._commit(None, schema)[0]
 
     def replace(self, df: DataFrame, schema: T.StructType | None = None) -> LoadReport:
         """Drop and recreate the table from ``df`` (its definition becomes ``schema`` or df's)."""
@@ -153,14 +182,44 @@ class WarehouseTable:
         version, rows = self._commit(batch, self.schema(), meta)
         return LoadReport(self.name, rows, rows, version)
 
+    def segments_holding(self, keys_df: DataFrame, keys: Sequence[str]) -> list[str]:
+        """Current segments with at least one row whose key is in ``keys_df``.
+
+        Only the key columns are read; the answer is at most one row per
+        segment, so it is small however large the table is.
+        """
+        segs = self.segments()
+        if not segs:
+            return []
+        seg = F.regexp_extract(F.input_file_name(), r"/(s/[0-9]{8})/[^/]+$", 1)
+        hits = (self._read_segments(segs, self.schema()).select(*keys, seg.alias("_segment"))
+                .join(keys_df.select(*keys).distinct(), list(keys), "left_semi")
+                .select("_segment").distinct())
+        return sorted(r[0] for r in hits.collect())
+
+    def merge(self, rows: DataFrame, keys_df: DataFrame, keys: Sequence[str],
+              meta: dict | None = None) -> LoadReport:
+        """Drop every row whose key is in ``keys_df`` and add ``rows``, in one commit.
+
+        Segments without such keys are kept as they are; the others are
+        rewritten, without those keys, into the one new segment with ``rows``.
+        """
+        schema = self.schema()
+        current = self.segments()
+        hit = set(self.segments_holding(keys_df, keys))
+        if len(current) - len(hit) + 1 > self.max_segments:
+            hit = set(current)
+        kept = [s for s in current if s not in hit]
+        survivors = (self._read_segments(sorted(hit), schema)
+                     .join(keys_df.select(*keys).distinct(), list(keys), "left_anti"))
+        new = survivors.unionByName(rows.select(*schema.fieldNames()))
+        version, n = self._commit(new, schema, meta, keep=kept)
+        return LoadReport(self.name, 0, n, version)
+
     def replace_keys(self, rows: DataFrame, keys_df: DataFrame, keys: Sequence[str],
                      meta: dict | None = None) -> LoadReport:
         """Drop every row whose key is in ``keys_df``, add ``rows``, commit in one step."""
-        current = self.read()
-        merged = (current.join(keys_df.select(*keys).distinct(), list(keys), "left_anti")
-                  .unionByName(rows.select(*current.columns)))
-        version, n = self._commit(merged, self.schema(), meta)
-        return LoadReport(self.name, 0, n, version)
+        return self.merge(rows, keys_df, keys, meta)
 
 
 def check_and_fold_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -196,19 +255,16 @@ def upsert(table: WarehouseTable, batch: DataFrame, keys: Sequence[str], staging
            schema: T.StructType | None = None) -> LoadReport:
     """Replace target rows whose key is in ``batch``, add new keys, delete nothing.
 
-    The batch is checked and staged first; the merged result is then written
-    as a new snapshot and committed atomically. An empty table is created
-    from ``schema`` (or the batch's) on first use. The anti-join lets the
-    planner broadcast the staged keys when their measured size is small and
-    fall back to a sort-merge join otherwise.
+    The batch is checked and staged first, then merged in one commit: new
+    keys are appended as a segment and only segments that held a batch key
+    are rewritten. An empty table is created from ``schema`` (or the batch's)
+    on first use. The key joins let the planner broadcast the staged keys
+    when their measured size is small and sort-merge otherwise.
     """
     staged, staged_rows = stage_batch(batch, keys, staging_path)
     if not table.exists():
         table.create(schema or T.StructType([T.StructField(f.name, f.dataType, True)
                                              for f in batch.schema]))
-    target = table.read()
-    survivors = target.join(staged.select(*keys), list(keys), "left_anti")
-    merged = survivors.unionByName(staged.select(*target.columns))
-    version, rows = table._commit(merged, table.schema())
+    report = table.merge(staged, staged, keys)
     remove_own_path(table.spark, staging_path)
-    return LoadReport(table.name, staged_rows, rows, version)
+    return LoadReport(table.name, staged_rows, report.target_rows, report.version)

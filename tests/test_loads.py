@@ -114,3 +114,23 @@ def test_days_in_any_order_equal_backfill(spark, tmp_path, small_dir):
     b = WarehouseTable(spark, str(tmp_path / "b"))
     loads.backfill_days(orders, str(tmp_path / "bb"), b, first, last, _stage(tmp_path))
     assert sorted(map(tuple, a.read().collect())) == sorted(map(tuple, b.read().collect()))
+
+
+def test_new_keys_append_a_segment_and_updates_rewrite_only_their_segments(spark, tmp_path):
+    t = WarehouseTable(spark, str(tmp_path / "seg"))
+    upsert(t, spark.createDataFrame([(1, "a"), (2, "b")], KV), ["k"], _stage(tmp_path), KV)
+    upsert(t, spark.createDataFrame([(3, "c")], KV), ["k"], _stage(tmp_path))
+    first, second = t.segments()
+    upsert(t, spark.createDataFrame([(4, "d")], KV), ["k"], _stage(tmp_path))
+    assert t.segments()[:2] == [first, second] and len(t.segments()) == 3
+    upsert(t, spark.createDataFrame([(3, "C")], KV), ["k"], _stage(tmp_path))
+    assert first in t.segments() and second not in t.segments()
+    assert _rows(t) == [(1, "a"), (2, "b"), (3, "C"), (4, "d")]
+
+
+def test_many_segments_fold_into_one(spark, tmp_path):
+    t = WarehouseTable(spark, str(tmp_path / "fold"), max_segments=3)
+    for k in range(1, 6):
+        upsert(t, spark.createDataFrame([(k, str(k))], KV), ["k"], _stage(tmp_path), KV)
+    assert len(t.segments()) <= 3
+    assert _rows(t) == [(k, str(k)) for k in range(1, 6)]
