@@ -81,9 +81,14 @@ def bipartite_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float =
     incidence. Nodes are items with at least one edge; N is their count.
     """
     spark = incidence.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sizes = incidence.groupBy("basket").agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") >= 2)
-    inc = incidence.join(sizes, "basket").select("basket", "item", "k").checkpoint()
-    weights = (inc.groupBy("item")
+    inc = incidence.join(sizes, "basket").select("basket", "item", "k")
+    # Two copies of the fixed incidence, hash-partitioned once by item and by
+    # basket, so each iteration shuffles only per-item and per-basket sums.
+    by_item = inc.repartition(parts, "item").checkpoint()
+    by_basket = inc.select("basket", "item").repartition(parts, "basket").checkpoint()
+    weights = (by_item.groupBy("item")
                .agg(F.sum(F.col("k") - 1).alias("W"), F.count(F.lit(1)).alias("deg"))).checkpoint()
     n = weights.count()
     if n == 0:
@@ -92,8 +97,8 @@ def bipartite_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float =
     ranks = weights.select("item", "W", "deg", F.lit(1.0 / n).alias("r"))
     for i in range(max_iter):
         x = ranks.select("item", (F.col("r") / F.col("W")).alias("x"))
-        per_basket = inc.join(x, "item").groupBy("basket").agg(F.sum("x").alias("S"))
-        gathered = inc.join(per_basket, "basket").groupBy("item").agg(F.sum("S").alias("sum_s"))
+        per_basket = by_item.select("basket", "item").join(x, "item").groupBy("basket").agg(F.sum("x").alias("S"))
+        gathered = by_basket.join(per_basket, "basket").groupBy("item").agg(F.sum("S").alias("sum_s"))
         new = (ranks.join(gathered, "item")
                .select("item", "W", "deg", "r",
                        (F.lit(base) + F.lit(damping) * (F.col("sum_s") - F.col("deg") * F.col("r") / F.col("W")))
