@@ -25,8 +25,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_load_matches_sql(spark, small_dir, job, sql):
-    assert_same_rows(job(spark, small_dir).toPandas(), duck_query(sql, small_dir))
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_load_matches_sql(spark, small_dir, odd_dir, job, sql, which):
+    src = small_dir if which == "small" else odd_dir
+    assert_same_rows(job(spark, src).toPandas(), duck_query(sql, src))
 
 
 KV = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType())])
