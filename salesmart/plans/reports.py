@@ -194,6 +194,29 @@ def freight_ratio_by_category(lines: DataFrame, products: DataFrame) -> DataFram
                     ratio("freight_c", "item_c").alias("ratio")))
 
 
+def seller_delivery_performance(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per seller and purchase month: delivered orders, late ones, late share and mean delay.
+
+    An order counts once per seller it has lines from. Orders need valid
+    purchase, delivered-to-customer and estimated-delivery texts; the delay is
+    the delivery date minus the promised date, in days.
+    """
+    delivered_at = parse_timestamp_lenient("order_delivered_customer_date")
+    estimated = parse_timestamp_lenient("order_estimated_delivery_date")
+    o = (delivered_dated_orders(orders)
+         .filter(delivered_at.isNotNull() & estimated.isNotNull())
+         .select("order_id", "monthly",
+                 F.datediff(to_day(delivered_at), to_day(estimated)).alias("delay_days")))
+    sellers = (lines.filter(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct())
+    per = sellers.join(o, "order_id")
+    return (per.groupBy("seller_id", "monthly")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count(F.when(F.col("delay_days") > 0, 1)).alias("late_orders"),
+                 F.avg("delay_days").alias("avg_delay_days"))
+            .select("seller_id", "monthly", "orders", "late_orders",
+                    ratio("late_orders", "orders").alias("late_share"), "avg_delay_days"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def delivery_delay_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -243,6 +266,11 @@ def top_products_by_revenue_job(spark: SparkSession, source_dir: str) -> DataFra
     return top_products_by_revenue(t.orders, t.lines, t.products, t.translation)
 
 
+def seller_delivery_performance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return seller_delivery_performance(t.orders, t.lines)
+
+
 def freight_ratio_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return freight_ratio_by_category(t.lines, t.products)
@@ -379,3 +407,19 @@ SELECT p.product_category_name, COUNT(*) AS lines,
 FROM l LEFT JOIN products p ON l.product_id = p.product_id
 GROUP BY 1
 """
+
+SELLER_DELIVERY_PERFORMANCE_SQL = f"""
+WITH d AS (
+  SELECT order_id, strftime({_P}, '%Y-%m') AS monthly,
+         date_diff('day', CAST({duck_ts('order_estimated_delivery_date')} AS DATE),
+                          CAST({duck_ts('order_delivered_customer_date')} AS DATE)) AS delay_days
+  FROM shop_orders
+  WHERE order_status = 'delivered' AND {_P} IS NOT NULL
+    AND {duck_ts('order_delivered_customer_date')} IS NOT NULL
+    AND {duck_ts('order_estimated_delivery_date')} IS NOT NULL),
+s AS (SELECT DISTINCT order_id, seller_id FROM order_lines WHERE seller_id IS NOT NULL)
+SELECT s.seller_id, d.monthly, COUNT(*) AS orders, COUNT(*) FILTER (WHERE delay_days > 0) AS late_orders,
+       CAST(COUNT(*) FILTER (WHERE delay_days > 0) AS DOUBLE) / COUNT(*) AS late_share,
+       AVG(delay_days) AS avg_delay_days
+FROM s JOIN d ON s.order_id = d.order_id GROUP BY 1, 2
+"""
