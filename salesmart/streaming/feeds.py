@@ -27,13 +27,6 @@ from salesmart.plans.marts import DELIVERED
 
 log = logging.getLogger("salesmart")
 
-#: Recommended for these jobs: keep deduplication state on local disk, not the heap.
-STATE_STORE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-}
-
-
 def read_feed(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None,
               glob: str | None = None) -> DataFrame:
     """A streaming read of the Parquet files in ``folder`` (optionally one name pattern)."""
