@@ -13,11 +13,11 @@ A keyed load writes one new segment: new keys are appended, and only the
 segments holding a key of the batch are rewritten into it, so the cost of a
 daily load follows the batch rather than the whole table.
 
-The upsert checks its batch with one aggregation per key: exact repeats fold
-together and the smallest and largest whole row per key must agree, so a
-NULL key or two different rows for one key fail the load before anything is
-written to the target. Because the check is a partial-then-final aggregate,
-a key held by a large share of the batch is combined map-side.
+The upsert stages its batch with exact repeats folded, then counts staged
+rows per key: a NULL key or two different rows for one key fail the load
+before anything is written to the target. Both steps are hash aggregations
+that combine map-side, so a key held by a large share of the batch is
+reduced before it is shuffled.
 """
 
 from __future__ import annotations
@@ -125,6 +125,10 @@ class WarehouseTable:
         """Folders (relative to the table) of the current commit."""
         return list(self._current()["segments"])
 
+    def _segment_rows(self) -> dict[str, int]:
+        cur = self._current()
+        return dict(zip(cur["segments"], cur.get("segment_rows", [0] * len(cur["segments"]))))
+
     def _read_segments(self, segments: Sequence[str], schema: T.StructType) -> DataFrame:
         if not segments:
             return self.spark.createDataFrame([], schema)
@@ -148,15 +152,18 @@ class WarehouseTable:
         the rows of its listed segments.
         """
         version = (self.current_version() or 0) + 1
+        known = self._segment_rows() if keep else {}
         segments = list(keep)
+        counts = [known[k] for k in keep]
         if df is not None:
             segment = f"s/{version:08d}"
             cast = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
-            counted_write(cast, f"{self.path}/{segment}", f"{self.name}@{version}")
+            written = counted_write(cast, f"{self.path}/{segment}", f"{self.name}@{version}")
             segments.append(segment)
-        rows = self._read_segments(segments, schema).count()
-        marker = json.dumps({"schema": schema.jsonValue(), "segments": segments, "rows": rows,
-                             "meta": meta or {}})
+            counts.append(written.rows)
+        rows = sum(counts)
+        marker = json.dumps({"schema": schema.jsonValue(), "segments": segments, "segment_rows": counts,
+                             "rows": rows, "meta": meta or {}})
         fs = _fs(self.spark, self.path)
         out = fs.create(_jpath(self.spark, f"{self._commits_dir()}/{version:08d}"), False)
         try:
@@ -210,9 +217,11 @@ class WarehouseTable:
         if len(current) - len(hit) + 1 > self.max_segments:
             hit = set(current)
         kept = [s for s in current if s not in hit]
-        survivors = (self._read_segments(sorted(hit), schema)
-                     .join(keys_df.select(*keys).distinct(), list(keys), "left_anti"))
-        new = survivors.unionByName(rows.select(*schema.fieldNames()))
+        new = rows.select(*schema.fieldNames())
+        if hit:
+            survivors = (self._read_segments(sorted(hit), schema)
+                         .join(keys_df.select(*keys).distinct(), list(keys), "left_anti"))
+            new = survivors.unionByName(new)
         version, n = self._commit(new, schema, meta, keep=kept)
         return LoadReport(self.name, 0, n, version)
 
@@ -222,32 +231,24 @@ class WarehouseTable:
         return self.merge(rows, keys_df, keys, meta)
 
 
-def check_and_fold_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key with ``_bad`` set when the key is NULL or has two different rows."""
-    non_keys = [c for c in batch.columns if c not in keys]
-    if not non_keys:
-        return batch.distinct().withColumn("_bad", any_null(keys))
-    row = F.struct(*[F.col(f"`{c}`") for c in non_keys])
-    folded = batch.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    bad = any_null(keys) | ~F.col("_lo").eqNullSafe(F.col("_hi"))
-    return folded.select(*keys, *[F.col(f"_lo.`{c}`").alias(c) for c in non_keys], bad.alias("_bad"))
-
-
 def stage_batch(batch: DataFrame, keys: Sequence[str], staging_path: str) -> tuple[DataFrame, int]:
-    """Fold and check ``batch``, write it to ``staging_path``, and return it re-read.
+    """Fold exact repeats of ``batch``, write it to ``staging_path``, check its keys.
 
-    Raises ``KeyViolation`` when any key is NULL or repeated with different
-    values; nothing is written to a target in that case.
+    Repeats fold in a hash aggregation over whole rows (combined map-side, so
+    a group of copies never lands whole in one task); the key check then
+    counts the staged rows per key. Raises ``KeyViolation`` when a key is
+    NULL or holds two different rows; nothing is written to a target then.
     """
     spark = batch.sparkSession
-    check_and_fold_keys(batch, keys).write.mode("overwrite").parquet(staging_path)
-    metrics = (spark.read.parquet(staging_path)
-               .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("_bad"), 1)).alias("bad"))
+    batch.distinct().write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    per_key = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    metrics = (per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+                           F.count(F.when((F.col("_n") > 1) | any_null(keys), 1)).alias("bad"))
                .first().asDict())
     if metrics.get("bad", 0):
         remove_own_path(spark, staging_path)
         raise KeyViolation(f"{metrics['bad']} key values are NULL or carry different rows")
-    staged = spark.read.parquet(staging_path).drop("_bad")
     return staged, int(metrics.get("rows", 0))
 
 
