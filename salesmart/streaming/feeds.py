@@ -257,8 +257,10 @@ def stream_sales_mart(spark: SparkSession, lines: DataFrame, orders: DataFrame,
 
     Each line is joined to its (fixed) delivered order and the order's payment
     total; the batch's line counts per (order, product) are added to a state
-    table, and the mart is rebuilt from that table. The state commit carries
-    the batch id, so a replayed batch is not added twice.
+    table, and only the mart months the batch touches are recomputed from it
+    and swapped in (the first batch, or one touching the NULL month, rebuilds
+    the mart). The state commit carries the batch id, so a replayed batch is
+    not added twice.
     """
     paid = payments.groupBy("order_id").agg(F.sum(F.col("payment_value").cast("decimal(18,2)")).alias("paid"))
     static = (orders.filter(F.col("order_status") == DELIVERED)
@@ -281,7 +283,14 @@ def stream_sales_mart(spark: SparkSession, lines: DataFrame, orders: DataFrame,
                       .select("order_id", "product_id", "order_purchase_timestamp", "paid",
                               (F.coalesce("lines", F.lit(0)) + F.col("n")).alias("lines")))
             pairs.replace_keys(merged, merged, ["order_id", "product_id"], meta={"batch": batch_id})
-        mart.truncate_reload(mart_from_pairs(pairs.read(), dim), meta={"batch": batch_id})
+        month = month_label(parse_timestamp_lenient("order_purchase_timestamp"))
+        touched = [r[0] for r in batch_df.select(month.alias("m")).distinct().collect()]
+        if None in touched or mart.meta().get("batch") is None:
+            mart.truncate_reload(mart_from_pairs(pairs.read(), dim), meta={"batch": batch_id})
+        elif touched:
+            fresh = mart_from_pairs(pairs.read().filter(month.isin(touched)), dim)
+            months = spark.createDataFrame([(m,) for m in touched], "monthly string")
+            mart.merge(fresh, months, ["monthly"], meta={"batch": batch_id})
         seen.append(batch_id)
 
     writer = (enriched.writeStream.foreachBatch(each)
