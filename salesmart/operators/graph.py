@@ -4,17 +4,22 @@ Connected components use the alternating large-star / small-star rounds of
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
 every round is two aggregations and a join, the number of rounds grows with
 the logarithm of the node count, and a hub node is handled by map-side
-minimum aggregation rather than by gathering its neighbours. Lineage is cut
-with reliable checkpoints in the session's checkpoint folder.
+minimum aggregation rather than by gathering its neighbours. The minima are
+written before they are joined back, so both sides of that join are plain
+scans and AQE splits a hub's edges over many tasks. Lineage is cut with
+reliable checkpoints in the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import shared_dir
+
 log = logging.getLogger("salesmart")
 
 
@@ -25,7 +30,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def _large_star(sym: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest node of u's closed neighbourhood."""
-    m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     out = (sym.filter(F.col("v") > F.col("u")).join(m, "u")
            .select(F.col("v").alias("u"), F.col("m").alias("v")))
     return out.filter(F.col("u") != F.col("v"))
@@ -34,22 +39,23 @@ def _large_star(sym: DataFrame) -> DataFrame:
 def _small_star(sym: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     lower = sym.filter(F.col("v") < F.col("u"))
-    m = lower.groupBy("u").agg(F.min("v").alias("m"))
+    m = lower.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     spokes = lower.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     centre = m.select("u", F.col("m").alias("v"))
     return spokes.unionByName(centre).filter(F.col("u") != F.col("v"))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``node, component``: each node with the smallest node of its component.
 
     ``edges`` has columns ``src, dst`` (undirected); ``nodes`` (column
     ``node``) adds isolated nodes. Nodes compare in the column type's order.
+    Rounds run until the edges no longer change.
     """
+    shared_dir(edges.sparkSession)
     sym = _undirected(edges).checkpoint()
     prev = None
-    for i in range(max_rounds):
+    for i in itertools.count():
         star = _undirected(_large_star(sym).withColumnsRenamed({"u": "src", "v": "dst"}))
         star = _undirected(_small_star(star).withColumnsRenamed({"u": "src", "v": "dst"})).checkpoint()
         signature = star.agg(F.count(F.lit(1)).alias("n"),
@@ -79,8 +85,11 @@ def bipartite_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float =
     sum over a's baskets of (S(basket) - x(a)), where x = r / W and S is the
     sum of x over the basket, so each iteration is two aggregations over the
     incidence. Nodes are items with at least one edge; N is their count.
+    Raises if the largest relative change is still ``tol`` or more after
+    ``max_iter`` iterations.
     """
     spark = incidence.sparkSession
+    shared_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sizes = incidence.groupBy("basket").agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") >= 2)
     inc = incidence.join(sizes, "basket").select("basket", "item", "k")
@@ -112,4 +121,6 @@ def bipartite_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float =
                 break
         else:
             ranks = new.select("item", "W", "deg", F.col("r_new").alias("r"))
+    else:
+        raise RuntimeError(f"pagerank did not converge within {max_iter} iterations")
     return ranks.select("item", F.col("r").alias("score"))

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.session import shared_dir
+
 
 def with_global_position(df: DataFrame, order_by: Sequence[Column], name: str = "position",
                          total_name: str | None = None, partitions: int | None = None) -> DataFrame:
@@ -22,21 +24,25 @@ def with_global_position(df: DataFrame, order_by: Sequence[Column], name: str =
     be deterministic. With ``total_name`` the row count is added too.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order_by).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)) - 1)
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # The id holds the partition number above 33 bits and the row's place below them.
+    # Range bounds are sampled, so the ranged rows are fixed before they are read twice.
+    ranged = (df.repartitionByRange(n_parts, *order_by).sortWithinPartitions(*order_by)
+              .withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+              .withColumn("_part", F.shiftright("_id", 33))
+              .withColumn("_local", F.col("_id").bitwiseAND((1 << 33) - 1)))
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"),
         F.sum("_n").over(Window.partitionBy()).alias("_total"))
-    out = (local.join(F.broadcast(offsets), "_part")
+    out = (ranged.join(F.broadcast(offsets), "_part")
            .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")))
     if total_name:
         out = out.withColumn(total_name, F.col("_total"))
-    return out.drop("_part", "_local", "_offset", "_total")
+    return out.drop("_id", "_part", "_local", "_offset", "_total")
 
 
 def quantile_score(position: Column | str, total: Column | str, buckets: int = 5) -> Column:

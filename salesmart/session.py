@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job assumes: AQE for runtime re-planning and skew splits,
 #: UTC session time so text dates never shift, and ANSI casts.
@@ -54,26 +53,31 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs keep their lake, warehouse, staging and stream checkpoints below it,
     so every executor sees them and they outlive a lost executor. When the
     setting is absent on a local session (as in tests) a fresh folder is made
-    and registered; on a cluster the setting is required.
+    and kept in the SparkContext; on a cluster the setting is required.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        current = spark.sparkContext.getCheckpointDir()
-        conf = current
-    if not conf:
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        conf = tempfile.mkdtemp(prefix="salesmart-")
-        spark.conf.set("spark.checkpoint.dir", conf)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(conf)
-    return conf.rstrip("/")
+        path = tempfile.mkdtemp(prefix="salesmart-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
+    return path.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` below the shared folder."""
-    root = shared_dir(spark)
-    path = f"{root}/salesmart/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new path for one run of ``job`` below the shared folder; the first write creates it."""
+    return f"{shared_dir(spark)}/salesmart/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and return it read back.
+
+    This cuts lineage: an expensive result is computed once, survives a lost
+    executor, and later joins see a plain scan whose skewed partitions AQE can
+    split (it cannot split a side that was just aggregated on the join key).
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
