@@ -28,7 +28,9 @@ from salesmart.session import stored
 SHINGLE, SIMILARITY = 5, 0.8
 #: Signature values per text; the standard error of a similarity near 0.8 is 0.035.
 VALUES = 128
-#: A pair at the threshold meets in one run with a chance near one half, so 14 runs miss fewer than one in a thousand.
+#: Splits before texts are first brought together: chance meetings, which grow with the corpus, are rare after two.
+FIRST_STEPS = 2
+#: A pair at the threshold meets in one run with a chance near 0.45, so 14 runs miss fewer than one in a thousand.
 RUNS = 14
 #: Estimates within this distance of the threshold are checked on the texts.
 DOUBT = 0.1
@@ -80,17 +82,28 @@ def signatures(texts: pa.Array) -> np.ndarray:
     return out
 
 
-def _branches(path: int) -> np.ndarray:
-    """The signature places by which a bucket is split: each one with a chance of 1 / (similarity * VALUES)."""
-    draw = _mix(np.uint64(path) + np.arange(1, VALUES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return np.flatnonzero(draw < np.uint64(int(2**64 / (SIMILARITY * VALUES))))
+def _children(paths: np.ndarray, signature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Split once: for each way down, the row it starts from and the new path.
+
+    A bucket is split by each signature place with a chance of 1 / (similarity
+    * VALUES); its path alone decides which, so all its members agree.
+    """
+    paths = paths.astype(np.uint64)
+    draw = _mix(paths[:, None] + np.arange(1, VALUES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    row, place = np.nonzero(draw < np.uint64(int(2**64 / (SIMILARITY * VALUES))))
+    down = _mix(paths[row] + (place.astype(np.uint64) << np.uint64(16)) + np.uint64(1 << 40))
+    return row, _mix(down + signature[row, place]).astype(np.int64)
 
 
-def _children(path: int, signature: np.ndarray) -> np.ndarray:
-    """The paths of a bucket's members one step down; ``signature`` has a row per member."""
-    places = _branches(path)
-    seed = np.uint64(path) + (places.astype(np.uint64) << np.uint64(16)) + np.uint64(1 << 40)
-    return _mix(_mix(seed) + signature[:, places]).astype(np.int64)
+def _path_lists(paths: np.ndarray, signature: np.ndarray, steps: int) -> pa.Array:
+    """For each signature, every path that lies ``steps`` below ``paths``, which all start from."""
+    row = np.repeat(np.arange(len(signature)), len(paths))
+    at = np.tile(paths, len(signature))
+    for _ in range(steps):
+        parent, at = _children(at, signature[row])
+        row = row[parent]
+    ends = np.searchsorted(row, np.arange(len(signature) + 1))
+    return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(at, pa.int64()))
 
 
 def _groups(similar: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
@@ -113,10 +126,9 @@ def _first_paths(docs: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 signature = signatures(part.column("text"))
-                paths = np.concatenate([_children(run, signature) for run in range(RUNS)], axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("node"), pa.array([s.tobytes() for s in signature], pa.binary()),
-                     pa.array(list(paths), pa.list_(pa.int64()))], names=["node", "signature", "paths"])
+                     _path_lists(np.arange(RUNS), signature, FIRST_STEPS)], names=["node", "signature", "paths"])
 
     text = F.coalesce("text", F.lit(""))
     return stored(docs.select(F.md5(text).alias("node"), text.alias("text"))
@@ -171,10 +183,14 @@ def _link_batch(rows: list[tuple]) -> pa.RecordBatch:
 
 def _split(rows: DataFrame) -> DataFrame:
     """One step down for ``path, node, signature`` rows."""
-    @F.udf("array<long>", useArrow=True)
-    def children(path: int, signature: bytes) -> list[int]:
-        return _children(path % (1 << 64), np.frombuffer(signature, np.uint16).reshape(1, -1))[0].tolist()
-    return rows.select(F.explode(children("path", "signature")).alias("path"), "node", "signature")
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = b"".join(batch.column("signature").to_pylist())
+            row, path = _children(batch.column("path").to_numpy(), np.frombuffer(raw, np.uint16).reshape(-1, VALUES))
+            yield pa.RecordBatch.from_arrays([pa.array(path), *(batch.column(c).take(pa.array(row))
+                                                                for c in ("node", "signature"))],
+                                             names=["path", "node", "signature"])
+    return rows.select("path", "node", "signature").mapInArrow(children, "path long, node string, signature binary")
 
 
 def _exact(docs: DataFrame, links: DataFrame) -> DataFrame:
