@@ -83,11 +83,13 @@ def base_measures(docs: DataFrame) -> DataFrame:
     covered = F.size(F.array_distinct(F.flatten(F.transform(
         twice, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2)))))
     n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    return (rows.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"),
-                        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-                        F.col("n_symbols").cast("long"), F.col("n_dup_lines").cast("long"),
-                        F.when(F.col("ranked").isNull(), 0).otherwise(covered).cast("long").alias("n_repeat_words"))
-            .withColumn("base_failed", (n_words < 50) | (100 * repeated > 50 * n_words)))
+    measured = rows.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"),
+                           F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+                           F.col("n_symbols").cast("long"), F.col("n_dup_lines").cast("long"),
+                           F.when(F.col("ranked").isNull(), 0).otherwise(covered).cast("long").alias("n_repeat_words"))
+    # Written, since a filter pushed into these array functions would split the text again for every word.
+    return stored(measured, "base_measures").withColumn(
+        "base_failed", (n_words < 50) | (100 * repeated > 50 * n_words))
 
 
 def judge_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
