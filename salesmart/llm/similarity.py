@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.text import keyed
@@ -36,6 +36,8 @@ RUNS = 14
 DOUBT = 0.1
 #: Texts compared pair by pair; pivots in a larger bucket.
 BLOCK, PIVOTS = 200, 16
+#: Rows, of 64 bits each, in the table that tells before a shuffle which texts may be wanted.
+FILTER_ROWS = 1 << 18
 
 _RANDOM = np.random.default_rng(5)
 _FACTORS = _RANDOM.integers(1 << 31, size=VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -193,12 +195,27 @@ def _split(rows: DataFrame) -> DataFrame:
     return rows.select("path", "node", "signature").mapInArrow(children, "path long, node string, signature binary")
 
 
+def _maybe(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``node`` may be among ``wanted``'s ``_node``.
+
+    Each node sets one bit in a broadcast table of at most ``FILTER_ROWS`` rows.
+    The more nodes are wanted, the more others pass too; none is lost.
+    """
+    def place(node: str) -> tuple[Column, Column]:
+        return F.pmod(F.xxhash64(node), F.lit(FILTER_ROWS)), F.expr(f"shiftleft(1L, cast(pmod(xxhash64({node}, 1), 64) as int))")
+
+    slot, bit = place("_node")
+    table = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
+    slot, bit = place("node")
+    return rows.join(F.broadcast(table), (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def _exact(docs: DataFrame, links: DataFrame) -> DataFrame:
     """The ``a, b`` of ``links`` whose shingle sets are similar enough."""
-    wanted = links.select(F.explode(F.array("a", "b")).alias("_node")).distinct()
+    wanted = stored(links.select(F.explode(F.array("a", "b")).alias("_node")).distinct(), "doubtful_texts")
     text = F.coalesce("text", F.lit(""))
-    texts = stored(docs.select(F.md5(text).alias("node"), text.alias("text"))
-                   .join(stored(wanted, "doubtful_texts"), F.col("node") == F.col("_node"), "left_semi")
+    texts = stored(_maybe(docs.select(F.md5(text).alias("node"), text.alias("text")), wanted)
+                   .join(wanted, F.col("node") == F.col("_node"), "left_semi")
                    .groupBy("node").agg(F.first("text").alias("text")), "texts_to_compare")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
