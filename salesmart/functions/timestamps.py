@@ -2,8 +2,8 @@
 
 Sources keep dates as ``YYYY-MM-DD HH:MM:SS`` text. A value is *valid* when it
 has exactly that layout and names a real date and time, so zero dates, month
-13, 31 February, other layouts and surrounding spaces are all invalid. All
-parsed values are ``timestamp_ntz``: wall-clock times with no zone.
+13, 31 February, other layouts and surrounding spaces or line breaks are all
+invalid. All parsed values are ``timestamp_ntz``: wall-clock times with no zone.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: The one accepted layout of date text.
-TIMESTAMP_TEXT_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_TEXT_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _c(col: Column | str) -> Column:

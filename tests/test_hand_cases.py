@@ -83,7 +83,7 @@ def test_date_text_rules(spark):
     # Made-up date texts: valid, empty, NULL, junk and a zero date.
     df = spark.createDataFrame([("2017-01-02 03:04:05",), ("",), (None,), ("junk",),
                                 ("0000-00-00 00:00:00",), ("2017-02-30 10:00:00",),
-                                (" 2017-01-02 03:04:05",)], "t string")
+                                (" 2017-01-02 03:04:05",), ("2017-01-02 03:04:05\n",)], "t string")
     lenient = [r[0] for r in df.select(parse_timestamp_lenient("t")).collect()]
     assert lenient[0] is not None and all(v is None for v in lenient[1:])
     ok = df.filter(F.col("t").isNull() | (F.col("t") == "") | (F.col("t") == "2017-01-02 03:04:05"))
