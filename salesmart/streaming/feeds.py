@@ -39,7 +39,7 @@ def read_feed(spark: SparkSession, folder: str, schema: T.StructType, files_per_
 
 
 def run_to_end(writer, stop_after_batches: int | None = None,
-               batches_seen: Callable[[], int] | None = None, timeout_s: float = 3600) -> None:
+               batches_seen: Callable[[], int] | None = None) -> None:
     """Run a streaming write over everything available now.
 
     With ``stop_after_batches`` the query is stopped once that many batches
@@ -47,18 +47,17 @@ def run_to_end(writer, stop_after_batches: int | None = None,
     """
     query = writer.trigger(availableNow=True).start()
     if stop_after_batches is None:
-        query.awaitTermination(timeout_s)
+        query.awaitTermination()
         if query.exception():
             raise query.exception()
         return
-    deadline = time.time() + timeout_s
-    while query.isActive and time.time() < deadline:
+    while query.isActive:
         done = batches_seen() if batches_seen else len(query.recentProgress)
         if done >= stop_after_batches:
             query.stop()
             break
         time.sleep(0.2)
-    query.awaitTermination(timeout_s)
+    query.awaitTermination()
     if query.exception():
         raise query.exception()
 
