@@ -1,17 +1,18 @@
 """Warehouse tables on plain Parquet: replace, truncate-and-reload and keyed upsert.
 
 Parquet has no ``MERGE`` and overwriting a path that the same plan reads
-destroys it. A warehouse table is therefore a set of immutable segment
-folders, ``<table>/s/<n>/``, plus a commit marker ``<table>/_commits/<n>``
-created exclusively once the new segment is fully written. The marker lists
-the segments of that version and records the table definition, so readers
-always see one committed version, a crash before the marker leaves the
-previous contents, two writers racing for the same marker cannot both win,
-and truncate-and-reload keeps column types and nullability.
-
-A keyed load writes one new segment: new keys are appended, and only the
-segments holding a key of the batch are rewritten into it, so the cost of a
-daily load follows the batch rather than the whole table.
+destroys it. A warehouse table is therefore a set of data files that never
+change, plus commit markers ``<table>/_commits/<n>`` that list the files of
+version ``n`` and the table definition. Each load writes its files to a folder
+of its own, then writes its marker under a temporary name and renames it
+without overwriting. Readers always see one whole version, and a crash at any
+step leaves the previous one. A load names the version it started from, so
+one that was overtaken by another writer fails to commit instead of dropping
+that writer's rows; an upsert then starts again from the newer version.
+
+A keyed load appends its rows and rewrites only the files that hold a key of
+the batch, so the cost of a daily load follows the batch rather than the whole
+table. Many small loads leave many small files: ``compact`` folds them.
 
 The upsert stages its batch with exact repeats folded, then counts staged
 rows per key: a NULL key or two different rows for one key fail the load
@@ -24,15 +25,16 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.operators.quality import any_null
-from salesmart.sources.lake import counted_write
 
 log = logging.getLogger("salesmart")
 
@@ -41,6 +43,10 @@ class KeyViolation(ValueError):
     """A batch holds a NULL key or two different rows for one key."""
 
 
+class CommitConflict(RuntimeError):
+    """Another writer committed the version this load was about to write."""
+
+
 @dataclass(frozen=True)
 class LoadReport:
     table: str
@@ -65,30 +71,26 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def _data_file() -> F.Column:
+    """The file a row was read from, relative to its table."""
+    return F.regexp_extract(F.input_file_name(), r"/(s/[0-9a-f]{32}/[^/]+)$", 1)
+
+
 class WarehouseTable:
-    """A typed table kept as committed Parquet segments under ``path``.
-
-    A commit lists the segment folders that make up the table; a load writes
-    at most one new segment and lists it with the segments it keeps, so an
-    upsert whose keys are all new only appends, and one that replaces rows
-    rewrites just the segments that held them. Segments are never changed
-    after they are written; when a table has more than ``max_segments`` the
-    next merge folds them all into one.
-    """
+    """A typed table kept as committed Parquet files under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, name: str | None = None, max_segments: int = 32):
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = name or self.path.rsplit("/", 1)[-1]
-        self.max_segments = max_segments
 
     # -- commit log
-    def _commits_dir(self) -> str:
-        return f"{self.path}/_commits"
+    def _marker_path(self, name: str):
+        return _jpath(self.spark, f"{self.path}/_commits/{name}")
 
     def versions(self) -> list[int]:
         fs = _fs(self.spark, self.path)
-        d = _jpath(self.spark, self._commits_dir())
+        d = _jpath(self.spark, f"{self.path}/_commits")
         if not fs.exists(d):
             return []
         return sorted(int(s.getPath().getName()) for s in fs.listStatus(d)
@@ -101,128 +103,135 @@ class WarehouseTable:
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def _marker(self, version: int) -> dict:
-        fs = _fs(self.spark, self.path)
-        stream = fs.open(_jpath(self.spark, f"{self._commits_dir()}/{version:08d}"))
+    def _commit_at(self, version: int | None) -> dict:
+        if version is None:
+            raise FileNotFoundError(f"warehouse table {self.name} does not exist")
+        stream = _fs(self.spark, self.path).open(self._marker_path(f"{version:08d}"))
         try:
-            reader = self.spark._jvm.java.io.BufferedReader(
-                self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            text = "".join(iter(reader.readLine, None))
+            return json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
         finally:
             stream.close()
-        return json.loads(text)
 
-    def _current(self) -> dict:
-        v = self.current_version()
-        if v is None:
-            raise FileNotFoundError(f"warehouse table {self.name} does not exist")
-        return self._marker(v)
+    def _write_marker(self, version: int, commit: dict) -> None:
+        """Publish ``commit`` as ``version``, or raise ``CommitConflict`` when that is taken."""
+        jvm = self.spark._jvm
+        fs = _fs(self.spark, self.path)
+        draft, final = self._marker_path(f"_{uuid.uuid4().hex}"), self._marker_path(f"{version:08d}")
+        out = fs.create(draft, False)
+        try:
+            out.write(bytearray(json.dumps(commit).encode("utf-8")))
+        finally:
+            out.close()
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            fs.getUri(), self.spark._jsc.hadoopConfiguration())
+        never_overwrite = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            files.rename(fs.makeQualified(draft), fs.makeQualified(final), never_overwrite)
+        except Py4JJavaError as e:
+            fs.delete(draft, False)
+            if fs.exists(final):
+                raise CommitConflict(f"{self.name}: version {version} was committed by another writer") from e
+            raise
 
     def schema(self) -> T.StructType:
-        return T.StructType.fromJson(self._current()["schema"])
+        return T.StructType.fromJson(self._commit_at(self.current_version())["schema"])
 
-    def segments(self) -> list[str]:
-        """Folders (relative to the table) of the current commit."""
-        return list(self._current()["segments"])
+    def files(self) -> list[str]:
+        """Data files (relative to the table) of the current version."""
+        return sorted(self._commit_at(self.current_version())["files"])
 
-    def _segment_rows(self) -> dict[str, int]:
-        cur = self._current()
-        return dict(zip(cur["segments"], cur.get("segment_rows", [0] * len(cur["segments"]))))
-
-    def _read_segments(self, segments: Sequence[str], schema: T.StructType) -> DataFrame:
-        if not segments:
+    def _read_files(self, files: Sequence[str], schema: T.StructType) -> DataFrame:
+        if not files:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{s}" for s in segments])
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in files])
 
     def read(self) -> DataFrame:
         """The committed contents (empty with the definition's schema if empty)."""
-        cur = self._current()
-        return self._read_segments(cur["segments"], T.StructType.fromJson(cur["schema"]))
+        commit = self._commit_at(self.current_version())
+        return self._read_files(sorted(commit["files"]), T.StructType.fromJson(commit["schema"]))
 
     def meta(self) -> dict:
         """Caller metadata stored with the current commit (empty when none)."""
         v = self.current_version()
-        return self._marker(v).get("meta", {}) if v is not None else {}
+        return self._commit_at(v)["meta"] if v is not None else {}
 
-    def _commit(self, df: DataFrame | None, schema: T.StructType, meta: dict | None = None,
-                keep: Sequence[str] = ()) -> tuple[int, int]:
-        """Write ``df`` as a new segment, then claim the next commit marker.
+    def _commit(self, base: int | None, df: DataFrame | None, schema: T.StructType,
+                meta: dict | None = None, keep: dict[str, int] | None = None) -> tuple[int, int]:
+        """Write ``df`` as new files and commit them with ``keep`` as the version after ``base``.
 
-        The commit lists ``keep`` plus the new segment; rows of the table are
-        the rows of its listed segments.
+        Row counts per file come from the written files' footers. When the
+        commit fails, the files written here are removed again.
         """
-        version = (self.current_version() or 0) + 1
-        known = self._segment_rows() if keep else {}
-        segments = list(keep)
-        counts = [known[k] for k in keep]
-        if df is not None:
-            segment = f"s/{version:08d}"
-            cast = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
-            written = counted_write(cast, f"{self.path}/{segment}", f"{self.name}@{version}")
-            segments.append(segment)
-            counts.append(written.rows)
-        rows = sum(counts)
-        marker = json.dumps({"schema": schema.jsonValue(), "segments": segments, "segment_rows": counts,
-                             "rows": rows, "meta": meta or {}})
-        fs = _fs(self.spark, self.path)
-        out = fs.create(_jpath(self.spark, f"{self._commits_dir()}/{version:08d}"), False)
+        version = (base or 0) + 1
+        files = dict(keep or {})
+        folder = f"s/{uuid.uuid4().hex}"
         try:
-            out.write(bytearray(marker.encode("utf-8")))
-        finally:
-            out.close()
-        log.info("committed %s version %d: %d segments, %d rows", self.name, version, len(segments), rows)
+            if df is not None:
+                cast = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+                cast.write.parquet(f"{self.path}/{folder}")
+                written = (self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+                           .groupBy(_data_file().alias("file")).count())
+                files.update({r["file"]: r["count"] for r in written.collect()})
+            self._write_marker(version, {"schema": schema.jsonValue(), "files": files, "meta": meta or {}})
+        except Exception:
+            remove_own_path(self.spark, f"{self.path}/{folder}")
+            raise
+        rows = sum(files.values())
+        log.info("committed %s version %d: %d files, %d rows", self.name, version, len(files), rows)
         return version, rows
 
     # -- load modes
     def create(self, schema: T.StructType) -> int:
         """Define the table with ``schema`` and no rows, replacing any earlier definition."""
-        return self._commit(None, schema)[0]
+        return self._commit(self.current_version(), None, schema)[0]
 
     def replace(self, df: DataFrame, schema: T.StructType | None = None) -> LoadReport:
         """Drop and recreate the table from ``df`` (its definition becomes ``schema`` or df's)."""
+        base = self.current_version()
         schema = schema or T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema])
-        version, rows = self._commit(df, schema)
+        version, rows = self._commit(base, df, schema)
         return LoadReport(self.name, rows, rows, version)
 
     def truncate_reload(self, batch: DataFrame, meta: dict | None = None) -> LoadReport:
         """Replace the contents with ``batch`` in one step, keeping the definition."""
-        version, rows = self._commit(batch, self.schema(), meta)
+        base = self.current_version()
+        schema = T.StructType.fromJson(self._commit_at(base)["schema"])
+        version, rows = self._commit(base, batch, schema, meta)
         return LoadReport(self.name, rows, rows, version)
 
-    def segments_holding(self, keys_df: DataFrame, keys: Sequence[str]) -> list[str]:
-        """Current segments with at least one row whose key is in ``keys_df``.
-
-        Only the key columns are read; the answer is at most one row per
-        segment, so it is small however large the table is.
-        """
-        segs = self.segments()
-        if not segs:
-            return []
-        seg = F.regexp_extract(F.input_file_name(), r"/(s/[0-9]{8})/[^/]+$", 1)
-        hits = (self._read_segments(segs, self.schema()).select(*keys, seg.alias("_segment"))
-                .join(keys_df.select(*keys).distinct(), list(keys), "left_semi")
-                .select("_segment").distinct())
-        return sorted(r[0] for r in hits.collect())
+    def compact(self) -> LoadReport:
+        """Rewrite the table's files as few large ones; its rows and metadata stay."""
+        base = self.current_version()
+        commit = self._commit_at(base)
+        schema = T.StructType.fromJson(commit["schema"])
+        rows = self._read_files(sorted(commit["files"]), schema).hint("rebalance")
+        version, n = self._commit(base, rows, schema, commit["meta"])
+        return LoadReport(self.name, 0, n, version)
 
     def merge(self, rows: DataFrame, keys_df: DataFrame, keys: Sequence[str],
               meta: dict | None = None) -> LoadReport:
         """Drop every row whose key is in ``keys_df`` and add ``rows``, in one commit.
 
-        Segments without such keys are kept as they are; the others are
-        rewritten, without those keys, into the one new segment with ``rows``.
+        Files without such keys stay as they are; the others are rewritten
+        without those keys. Finding them reads only the key columns and
+        returns file names. Raises ``CommitConflict`` when another writer
+        committed since the merge began.
         """
-        schema = self.schema()
-        current = self.segments()
-        hit = set(self.segments_holding(keys_df, keys))
-        if len(current) - len(hit) + 1 > self.max_segments:
-            hit = set(current)
-        kept = [s for s in current if s not in hit]
+        base = self.current_version()
+        commit = self._commit_at(base)
+        schema = T.StructType.fromJson(commit["schema"])
+        known = commit["files"]
         new = rows.select(*schema.fieldNames())
-        if hit:
-            survivors = (self._read_segments(sorted(hit), schema)
-                         .join(keys_df.select(*keys).distinct(), list(keys), "left_anti"))
-            new = survivors.unionByName(new)
-        version, n = self._commit(new, schema, meta, keep=kept)
+        hit: set[str] = set()
+        if known:
+            batch_keys = keys_df.select(*keys).distinct()
+            hit = {r[0] for r in self._read_files(sorted(known), schema)
+                   .select(*keys, _data_file().alias("_file"))
+                   .join(batch_keys, list(keys), "left_semi").select("_file").distinct().collect()}
+            if hit:
+                new = (self._read_files(sorted(hit), schema)
+                       .join(batch_keys, list(keys), "left_anti").unionByName(new))
+        version, n = self._commit(base, new, schema, meta, {f: c for f, c in known.items() if f not in hit})
         return LoadReport(self.name, 0, n, version)
 
     def replace_keys(self, rows: DataFrame, keys_df: DataFrame, keys: Sequence[str],
@@ -256,16 +265,24 @@ def upsert(table: WarehouseTable, batch: DataFrame, keys: Sequence[str], staging
            schema: T.StructType | None = None) -> LoadReport:
     """Replace target rows whose key is in ``batch``, add new keys, delete nothing.
 
-    The batch is checked and staged first, then merged in one commit: new
-    keys are appended as a segment and only segments that held a batch key
-    are rewritten. An empty table is created from ``schema`` (or the batch's)
-    on first use. The key joins let the planner broadcast the staged keys
-    when their measured size is small and sort-merge otherwise.
+    The batch is checked and staged first, then merged in one commit that
+    rewrites only files holding a batch key. An empty table is created from
+    ``schema`` (or the batch's) on first use. When another writer commits
+    meanwhile, the staged batch is merged again into the newer version. The
+    key joins let the planner broadcast the staged keys when their measured
+    size is small and sort-merge otherwise. The staging folder is removed
+    whether the load succeeds or fails.
     """
     staged, staged_rows = stage_batch(batch, keys, staging_path)
-    if not table.exists():
-        table.create(schema or T.StructType([T.StructField(f.name, f.dataType, True)
-                                             for f in batch.schema]))
-    report = table.merge(staged, staged, keys)
-    remove_own_path(table.spark, staging_path)
-    return LoadReport(table.name, staged_rows, report.target_rows, report.version)
+    definition = schema or T.StructType([T.StructField(f.name, f.dataType, True) for f in batch.schema])
+    try:
+        while True:
+            try:
+                if not table.exists():
+                    table.create(definition)
+                report = table.merge(staged, staged, keys)
+                return LoadReport(table.name, staged_rows, report.target_rows, report.version)
+            except CommitConflict as conflict:
+                log.info("%s; merging again", conflict)
+    finally:
+        remove_own_path(table.spark, staging_path)

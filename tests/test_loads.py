@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 
 import pytest
 from pyspark.sql import types as T
 
-from salesmart.operators.warehouse import KeyViolation, WarehouseTable, upsert
+from salesmart.operators.warehouse import CommitConflict, KeyViolation, WarehouseTable, upsert
 from salesmart.plans import loads
 from tests.conftest import assert_same_rows, duck_query
 
@@ -118,21 +119,60 @@ def test_days_in_any_order_equal_backfill(spark, tmp_path, small_dir):
     assert sorted(map(tuple, a.read().collect())) == sorted(map(tuple, b.read().collect()))
 
 
-def test_new_keys_append_a_segment_and_updates_rewrite_only_their_segments(spark, tmp_path):
-    t = WarehouseTable(spark, str(tmp_path / "seg"))
-    upsert(t, spark.createDataFrame([(1, "a"), (2, "b")], KV), ["k"], _stage(tmp_path), KV)
-    upsert(t, spark.createDataFrame([(3, "c")], KV), ["k"], _stage(tmp_path))
-    first, second = t.segments()
-    upsert(t, spark.createDataFrame([(4, "d")], KV), ["k"], _stage(tmp_path))
-    assert t.segments()[:2] == [first, second] and len(t.segments()) == 3
-    upsert(t, spark.createDataFrame([(3, "C")], KV), ["k"], _stage(tmp_path))
-    assert first in t.segments() and second not in t.segments()
-    assert _rows(t) == [(1, "a"), (2, "b"), (3, "C"), (4, "d")]
+def test_new_keys_append_and_updates_rewrite_only_their_files(spark, tmp_path):
+    t = WarehouseTable(spark, str(tmp_path / "files"))
+    t.replace(spark.createDataFrame([(k, str(k)) for k in range(40)], KV).repartition(4), KV)
+    before = set(t.files())
+    assert len(before) == 4
+    upsert(t, spark.createDataFrame([(99, "new")], KV), ["k"], _stage(tmp_path))
+    assert before < set(t.files())
+    upsert(t, spark.createDataFrame([(7, "seven")], KV), ["k"], _stage(tmp_path))
+    assert len(before - set(t.files())) == 1
+    assert _rows(t) == sorted([(k, "seven" if k == 7 else str(k)) for k in range(40)] + [(99, "new")])
 
 
-def test_many_segments_fold_into_one(spark, tmp_path):
-    t = WarehouseTable(spark, str(tmp_path / "fold"), max_segments=3)
+def test_many_small_loads_keep_their_files_until_compacted(spark, tmp_path):
+    t = WarehouseTable(spark, str(tmp_path / "fold"))
     for k in range(1, 6):
         upsert(t, spark.createDataFrame([(k, str(k))], KV), ["k"], _stage(tmp_path), KV)
-    assert len(t.segments()) <= 3
+    assert len(t.files()) == 5
+    t.compact()
+    assert len(t.files()) == 1
     assert _rows(t) == [(k, str(k)) for k in range(1, 6)]
+
+
+def test_interleaved_writers_lose_no_rows(spark, table, tmp_path, monkeypatch):
+    """A second writer commits while the first one's merge is under way."""
+    write_marker = WarehouseTable._write_marker
+    other = WarehouseTable(spark, table.path)
+
+    def overtaken(self, version, commit):
+        monkeypatch.setattr(WarehouseTable, "_write_marker", write_marker)
+        upsert(other, spark.createDataFrame([(8, "other")], KV), ["k"], _stage(tmp_path))
+        write_marker(self, version, commit)
+
+    monkeypatch.setattr(WarehouseTable, "_write_marker", overtaken)
+    upsert(table, spark.createDataFrame([(9, "first")], KV), ["k"], _stage(tmp_path))
+    assert _rows(table) == [(1, "a"), (2, "b"), (8, "other"), (9, "first")]
+
+
+def test_overtaken_replace_fails_and_keeps_the_other_commit(spark, table):
+    base = table.current_version()
+    table.truncate_reload(spark.createDataFrame([(5, "e")], KV))
+    with pytest.raises(CommitConflict):
+        table._commit(base, spark.createDataFrame([(6, "f")], KV), KV)
+    assert _rows(table) == [(5, "e")]
+
+
+def test_crash_before_the_marker_leaves_the_table_readable(spark, table, tmp_path, monkeypatch):
+    def crash(self, version, commit):
+        self._marker_path("x").getFileSystem(spark._jsc.hadoopConfiguration()).create(
+            self._marker_path("_half_written"), False).close()
+        raise RuntimeError("lost")
+
+    monkeypatch.setattr(WarehouseTable, "_write_marker", crash)
+    staging = _stage(tmp_path)
+    with pytest.raises(RuntimeError, match="lost"):
+        upsert(table, spark.createDataFrame([(2, "B")], KV), ["k"], staging)
+    assert _rows(table) == [(1, "a"), (2, "b")]
+    assert not os.path.exists(staging)
