@@ -14,8 +14,21 @@ from pyspark.sql import types as T
 from salesmart.contracts import SOURCE_TABLES, TableContract
 from salesmart.sources.lake import WriteReport, counted_write
 
-#: How the source database writes NULL in bulk-export files.
+#: How NULL is written in CSV files; it keeps NULL apart from empty text.
 NULL_MARKER = "\\N"
+#: Quotes inside values are doubled, and spaces at their ends belong to them.
+CSV_FORMAT = {"header": "true", "escape": '"', "nullValue": NULL_MARKER,
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
+    """A header CSV in ``CSV_FORMAT``; quoted values may hold line breaks.
+
+    Such files are read whole, one task per file, so keep them at the size
+    Spark's writers give them rather than as one large file.
+    """
+    return (spark.read.schema(schema).options(**CSV_FORMAT | options).option("multiLine", True)
+            .option("mode", "FAILFAST").csv(path))
 
 
 def read_bulk_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -25,13 +38,8 @@ def read_bulk_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     not fit its declared type fails the load instead of becoming NULL.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = (spark.read.schema(text_schema).option("header", True).option("nullValue", NULL_MARKER)
-           .option("escape", '"').option("multiLine", True).option("mode", "FAILFAST").csv(path))
-    cols = []
-    for f in schema.fields:
-        c = F.when(F.col(f.name) != "", F.col(f.name))
-        cols.append(c.cast(f.dataType).alias(f.name) if f.dataType != T.StringType() else c.alias(f.name))
-    return raw.select(*cols)
+    return read_csv(spark, path, text_schema).select(
+        *[F.when(F.col(f.name) != "", F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def bulk_load(spark: SparkSession, csv_root: str, target_root: str,
@@ -51,18 +59,14 @@ def read_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     not part of values, quoted values keep their own carriage returns and
     spaces, and empty fields are NULL.
     """
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("encoding", "UTF-8").option("mode", "FAILFAST").csv(path))
+    text = read_csv(spark, path, schema, nullValue="")
+    return text.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in text.columns])
 
 
 def land_csv(spark: SparkSession, src: str, dest: str, schema: T.StructType) -> WriteReport:
     """Copy a header CSV dataset into the lake as header CSV, values unchanged."""
-    df = spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(src)
-    return counted_write(df, dest, dest.rsplit("/", 1)[-1], fmt="csv", options={"header": "true"})
-
-
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    read_csv(spark, src, schema).write.mode("overwrite").options(**CSV_FORMAT).csv(dest)
+    return WriteReport(dest.rsplit("/", 1)[-1], dest, read_csv(spark, dest, schema).count())
 
 
 def read_json_records(spark: SparkSession, schema: T.StructType, line_paths: list[str],
