@@ -130,6 +130,20 @@ ORDER_UPDATES = TableContract(
     datetime_columns=ORDER_DATE_COLUMNS,
 )
 
+SELLERS = TableContract(
+    name="sellers",
+    schema=_schema(("seller_id", S), ("seller_city", S), ("seller_state", S)),
+    keys=("seller_id",),
+)
+
+REVIEWS = TableContract(
+    name="order_reviews",
+    schema=_schema(("review_id", S), ("order_id", S), ("review_score", I),
+                   ("review_creation_date", S), ("review_answer_timestamp", S)),
+    keys=("review_id",),
+    datetime_columns=("review_creation_date", "review_answer_timestamp"),
+)
+
 CONTACT_CARDS = TableContract(
     name="contact_cards",
     schema=T.StructType([
@@ -155,7 +169,7 @@ CONTACT_CARDS = TableContract(
 #: The five keyed source tables, parents before children (load order).
 SOURCE_TABLES: tuple[TableContract, ...] = (TRANSLATION, PRODUCTS, ORDERS, LINES, PAYMENTS)
 ALL_TABLES: dict[str, TableContract] = {
-    c.name: c for c in (*SOURCE_TABLES, ORDER_UPDATES, CONTACT_CARDS)
+    c.name: c for c in (*SOURCE_TABLES, ORDER_UPDATES, SELLERS, REVIEWS, CONTACT_CARDS)
 }
 
 

@@ -217,6 +217,26 @@ def seller_delivery_performance(orders: DataFrame, lines: DataFrame) -> DataFram
                     ratio("late_orders", "orders").alias("late_share"), "avg_delay_days"))
 
 
+def category_price_bands(orders: DataFrame, lines: DataFrame, products: DataFrame,
+                         translation: DataFrame) -> DataFrame:
+    """Delivered lines and their sales per English category and price band.
+
+    Lines are summed per product and band before they meet the catalogue. A
+    NULL or negative price has no band.
+    """
+    price = F.col("price")
+    band = (F.when(price < 0, None).when(price < 100, "0-100").when(price < 200, "100-200")
+            .when(price < 300, "200-300").when(price >= 300, "300+"))
+    delivered = orders.filter(F.col("order_status") == DELIVERED).select("order_id")
+    per_product = (distinct_lines(lines).join(delivered, "order_id", "left_semi")
+                   .select("product_id", to_cents("price").alias("price"))
+                   .groupBy("product_id", band.alias("price_band"))
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("price")))
+    return (per_product.join(dim_products(products, translation, "inner"), "product_id")
+            .groupBy(F.col("product_category_name_english").alias("category"), "price_band")
+            .agg(F.sum("n").alias("lines"), F.coalesce(F.sum("price"), zero_cents()).cast("double").alias("item_sales")))
+
+
 # ---------------------------------------------------------------- jobs
 
 def delivery_delay_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -276,6 +296,11 @@ def freight_ratio_by_category_job(spark: SparkSession, source_dir: str) -> DataF
     return freight_ratio_by_category(t.lines, t.products)
 
 
+def category_price_bands_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return category_price_bands(t.orders, t.lines, t.products, t.translation)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 #: DuckDB expression for a valid purchase time (NULL otherwise).
@@ -423,3 +448,14 @@ SELECT s.seller_id, d.monthly, COUNT(*) AS orders, COUNT(*) FILTER (WHERE delay_
        AVG(delay_days) AS avg_delay_days
 FROM s JOIN d ON s.order_id = d.order_id GROUP BY 1, 2
 """
+
+CATEGORY_PRICE_BANDS_SQL = """
+WITH l AS (SELECT product_id, CAST(price AS DECIMAL(18,2)) AS price FROM (SELECT DISTINCT * FROM order_lines)
+           WHERE order_id IN (SELECT order_id FROM shop_orders WHERE order_status = 'delivered'))
+SELECT t.product_category_name_english AS category,
+       CASE WHEN price < 0 THEN NULL WHEN price < 100 THEN '0-100' WHEN price < 200 THEN '100-200'
+            WHEN price < 300 THEN '200-300' WHEN price >= 300 THEN '300+' END AS price_band,
+       COUNT(*) AS lines, CAST(COALESCE(SUM(price), 0) AS DOUBLE) AS item_sales
+FROM l JOIN products p ON l.product_id = p.product_id
+JOIN category_translation t ON p.product_category_name = t.product_category_name GROUP BY 1, 2
+"""

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.contracts import (ALL_TABLES, CONTACT_CARDS, LINES, ORDER_UPDATES, ORDERS,
-                                 PAYMENTS, PRODUCTS, TRANSLATION, TableContract)
+                                 PAYMENTS, PRODUCTS, REVIEWS, SELLERS, TRANSLATION, TableContract)
 
 
 def table_path(root: str, name: str) -> str:
@@ -59,6 +59,14 @@ class SourceTables:
     def updates(self) -> DataFrame:
         return self.read(ORDER_UPDATES)
 
+    @property
+    def sellers(self) -> DataFrame:
+        return self.read(SELLERS)
+
+    @property
+    def reviews(self) -> DataFrame:
+        return self.read(REVIEWS)
+
     @property
     def contacts(self) -> DataFrame:
         return self.read(CONTACT_CARDS)

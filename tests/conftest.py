@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("shop_orders", "order_lines", "order_payments", "products", "category_translation",
-          "order_updates", "contact_cards")
+          "order_updates", "contact_cards", "sellers", "order_reviews")
 
 
 @pytest.fixture(scope="session")
