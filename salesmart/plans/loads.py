@@ -96,20 +96,23 @@ def existing_day_partitions(spark: SparkSession, root: str) -> set[dt.date]:
 def land_days(orders: DataFrame, bronze_root: str, first: dt.date, last: dt.date) -> set[dt.date]:
     """Replace the bronze partitions of ``first..last`` with exactly those days' rows.
 
-    Days with rows are written with dynamic partition overwrite in one job;
-    requested days that had a partition but now have no rows are overwritten
-    with an empty set, so no stale rows survive. Returns the days written.
+    Days with rows are written with dynamic partition overwrite in one job
+    that spreads a large day over several tasks; requested days that had a
+    partition but now have no rows are overwritten with an empty set, so no
+    stale rows survive. The source is read again to find those only when the
+    range had partitions before. Returns the days that now have a partition.
     """
     spark = orders.sparkSession
-    before = existing_day_partitions(spark, bronze_root)
+    before = {d for d in existing_day_partitions(spark, bronze_root) if first <= d <= last}
     batch = extract_days(orders, first, last)
-    (batch.repartition(DAY_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (batch.hint("rebalance", F.col(DAY_COLUMN)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY_COLUMN).parquet(bronze_root))
-    landed = {r[0] for r in batch.select(DAY_COLUMN).distinct().collect()}
-    empty = spark.createDataFrame([], ORDERS.schema)
-    for day in sorted(d for d in before - landed if first <= d <= last):
-        empty.write.mode("overwrite").parquet(_partition_path(bronze_root, day))
-    return landed
+    if before:
+        landed = {r[0] for r in batch.select(DAY_COLUMN).distinct().collect()}
+        empty = spark.createDataFrame([], ORDERS.schema)
+        for day in sorted(before - landed):
+            empty.write.mode("overwrite").parquet(_partition_path(bronze_root, day))
+    return {d for d in existing_day_partitions(spark, bronze_root) if first <= d <= last}
 
 
 def read_days(spark: SparkSession, bronze_root: str, first: dt.date, last: dt.date) -> DataFrame:
@@ -146,54 +149,60 @@ class StopRequested(RuntimeError):
     """Raised by a ``should_stop`` hook to end a resumable load part way."""
 
 
-@dataclass(frozen=True)
-class Chunk:
-    first: dt.date
-    last: dt.date
+def _marked_days(spark: SparkSession, folder: str) -> set[dt.date]:
+    fs, p = _fs(spark, folder), _jpath(spark, folder)
+    return {dt.date.fromisoformat(s.getPath().getName()) for s in fs.listStatus(p)} if fs.exists(p) else set()
 
-    @property
-    def name(self) -> str:
-        return f"{self.first.isoformat()}_{self.last.isoformat()}"
 
+def _mark_days(spark: SparkSession, folder: str, days: list[dt.date]) -> None:
+    fs = _fs(spark, folder)
+    for day in days:
+        fs.create(_jpath(spark, f"{folder}/{day.isoformat()}"), True).close()
 
-def day_chunks(first: dt.date, last: dt.date, days: int) -> list[Chunk]:
-    out, cur = [], first
-    while cur <= last:
-        end = min(last, cur + dt.timedelta(days=days - 1))
-        out.append(Chunk(cur, end))
-        cur = end + dt.timedelta(days=1)
-    return out
+
+def _day_runs(days: list[dt.date], most: int) -> list[list[dt.date]]:
+    """``days`` (sorted) as runs of neighbouring days, each of at most ``most``."""
+    runs: list[list[dt.date]] = []
+    for day in days:
+        if runs and len(runs[-1]) < most and day - runs[-1][-1] == dt.timedelta(days=1):
+            runs[-1].append(day)
+        else:
+            runs.append([day])
+    return runs
 
 
 def resumable_backfill(orders: DataFrame, bronze_root: str, target: WarehouseTable,
                        first: dt.date, last: dt.date, progress_dir: str, staging_root: str,
-                       chunk_days: int = 92,
-                       should_stop: Callable[[str], bool] | None = None) -> list[str]:
-    """Backfill ``first..last`` in chunks of days, recording each finished chunk.
-
-    A chunk is: replace its day partitions, upsert its rows, then write its
-    completion marker. A restart with the same arguments skips chunks with a
-    marker and redoes the rest; both steps are idempotent, so a stop between
-    them (or inside one) leaves nothing partial once the run completes.
-    ``should_stop(step)`` is asked after every step and may end the run.
-    Returns the chunks done in this call.
+                       days_per_load: int = 92,
+                       should_stop: Callable[[str], bool] | None = None) -> list[dt.date]:
+    """Backfill ``first..last``, recording which days have landed and which are loaded.
+
+    Days are handled a few at a time: replace their partitions and mark each
+    day as landed, then upsert their rows and mark each day as loaded. A
+    restart skips loaded days, lands only days not landed yet, and redoes the
+    upsert of the rest; both steps are idempotent. The staging folder is named
+    after its first day, so a restart overwrites and then removes what a
+    stopped upsert left there. ``should_stop(step)`` is asked after every step
+    and may end the run. Returns the days loaded in this call.
     """
     spark = orders.sparkSession
-    fs = _fs(spark, progress_dir)
-    done = []
-    for chunk in day_chunks(first, last, chunk_days):
-        marker = _jpath(spark, f"{progress_dir}/{chunk.name}.done")
-        if fs.exists(marker):
-            continue
-        land_days(orders, bronze_root, chunk.first, chunk.last)
-        if should_stop and should_stop(f"landed {chunk.name}"):
-            raise StopRequested(chunk.name)
-        staging = f"{staging_root}/{uuid.uuid4().hex}"
-        upsert_contract(target, read_days(spark, bronze_root, chunk.first, chunk.last), ORDERS, staging)
-        if should_stop and should_stop(f"upserted {chunk.name}"):
-            raise StopRequested(chunk.name)
-        fs.create(marker, True).close()
-        done.append(chunk.name)
+    landed_dir, loaded_dir = f"{progress_dir}/landed", f"{progress_dir}/loaded"
+    wanted = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    loaded = _marked_days(spark, loaded_dir)
+    landed = _marked_days(spark, landed_dir)
+    done: list[dt.date] = []
+    for days in _day_runs([d for d in wanted if d not in loaded], days_per_load):
+        for missing in _day_runs([d for d in days if d not in landed], days_per_load):
+            land_days(orders, bronze_root, missing[0], missing[-1])
+            _mark_days(spark, landed_dir, missing)
+        if should_stop and should_stop(f"landed {days[0]} to {days[-1]}"):
+            raise StopRequested(f"after landing {days[0]} to {days[-1]}")
+        upsert_contract(target, read_days(spark, bronze_root, days[0], days[-1]), ORDERS,
+                        f"{staging_root}/backfill-{days[0].isoformat()}")
+        if should_stop and should_stop(f"upserted {days[0]} to {days[-1]}"):
+            raise StopRequested(f"after loading {days[0]} to {days[-1]}")
+        _mark_days(spark, loaded_dir, days)
+        done.extend(days)
     return done
 
 

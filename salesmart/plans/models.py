@@ -8,6 +8,7 @@ ones test - so evaluation never sees the future.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.ml import Pipeline
@@ -183,29 +184,37 @@ def product_size_clusters(products: DataFrame, k: int = 5, seed: int = 11) -> Da
     return sized.join(groups, "product_id", "left").select("product_id", *SIZE_COLUMNS, "size_group")
 
 
-def category_demand_forecast(mart: DataFrame, horizon: int = 3, history: int = 12) -> DataFrame:
+def last_complete_month(orders: DataFrame) -> str | None:
+    """The latest ``YYYY-MM`` whose last day the purchases reach; None without dated orders."""
+    last = orders.agg(F.max(F.to_date(parse_timestamp_lenient("order_purchase_timestamp")))).first()[0]
+    if last is None:
+        return None
+    next_day = last + dt.timedelta(days=1)
+    return f"{next_day.replace(day=1) - dt.timedelta(days=1):%Y-%m}"
+
+
+def category_demand_forecast(mart: DataFrame, last_month: str | None, horizon: int = 3) -> DataFrame:
     """Forecast the next ``horizon`` months of bills per English category.
 
-    A least-squares trend over each category's last ``history`` months of the
-    flagship mart (``regr_slope`` / ``regr_intercept``, aggregated per
-    category), extended past the mart's last month and floored at zero.
+    A least-squares trend over each category's months up to ``last_month``, the
+    last complete one (``regr_slope`` / ``regr_intercept``, aggregated per
+    category), extended past that month and floored at zero. Later months of
+    the mart are still growing and would pull the trend down.
     """
     m = (mart.filter(F.col("monthly").isNotNull() & F.col("category").isNotNull())
          .withColumn("month_date", F.to_date(F.concat("monthly", F.lit("-01"))))
          .withColumn("t", (F.year("month_date") * 12 + F.month("month_date")).cast("double")))
-    t_last = m.agg(F.max("t")).first()[0]
-    if t_last is None:
+    if last_month is None:
         return mart.sparkSession.createDataFrame(
             [], "category string, monthly string, months_ahead int, forecast_bills double")
-    recent = m.withColumn("t_last", F.lit(float(t_last))).filter(F.col("t") > F.col("t_last") - history)
-    fit = recent.groupBy("category").agg(
+    t_last = float(int(last_month[:4]) * 12 + int(last_month[5:]))
+    fit = m.filter(F.col("t") <= t_last).groupBy("category").agg(
         F.expr("regr_slope(total_bills, t)").alias("slope"),
         F.expr("regr_intercept(total_bills, t)").alias("intercept"),
-        F.avg("total_bills").alias("mean_bills"),
-        F.max("t_last").alias("t_last"))
+        F.avg("total_bills").alias("mean_bills"))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
-    out = fit.select("category", "slope", "intercept", "mean_bills", "t_last", steps.alias("step"))
-    t_next = F.col("t_last") + F.col("step")
+    out = fit.select("category", "slope", "intercept", "mean_bills", steps.alias("step"))
+    t_next = F.lit(t_last) + F.col("step")
     trend = F.coalesce(F.col("intercept") + F.col("slope") * t_next, F.col("mean_bills"))
     month_index = t_next.cast("int") - 1
     label = F.format_string("%04d-%02d", (month_index / 12).cast("int"), (month_index % 12 + 1).cast("int"))
@@ -230,4 +239,5 @@ def product_size_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def category_demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return category_demand_forecast(marts.sales_by_category_inner_job(spark, source_dir))
+    return category_demand_forecast(marts.sales_by_category_inner_job(spark, source_dir),
+                                    last_complete_month(SourceTables(spark, source_dir).orders))

@@ -1,6 +1,6 @@
 """Approximate reports: distinct buyers, order-value quantiles and heavy-hitter products.
 
-Each runs as one partial-then-final aggregation: HyperLogLog++ registers and
+Each runs as one partial-then-final aggregation: theta sketches and
 quantile summaries are merged across partitions, so their memory does not
 grow with the rows of a month.
 """
@@ -15,33 +15,19 @@ from salesmart.plans.marts import DELIVERED
 from salesmart.plans.reports import dated_orders, duck_ts
 from salesmart.sources.tables import SourceTables
 
-#: Target relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-#: Months whose sketch estimate is at most this are counted exactly as well.
-EXACT_BELOW = 2000
+#: Log2 of the buyers a theta sketch keeps; fewer are counted exactly, more to about 0.8 %.
+SKETCH_SIZE = 14
 #: Accuracy of the quantile summaries: rank error about 1 / accuracy of the rows.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_customers_by_month(orders: DataFrame, rsd: float = DISTINCT_RSD,
-                                       exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per purchase month: exact orders and estimated distinct buyers.
-
-    The estimate is a HyperLogLog++ sketch. Months whose estimate is small
-    are also counted exactly and that count is used: a sparse month is cheap
-    to count and must not carry the sketch's error.
-    """
-    o = (dated_orders(orders)
-         .filter(F.col("purchased").isNotNull() & F.col("customer_id").isNotNull())
-         .select("monthly", "customer_id"))
-    est = o.groupBy("monthly").agg(F.count(F.lit(1)).alias("orders"),
-                                   F.approx_count_distinct("customer_id", rsd).alias("est"))
-    small = est.filter(F.col("est") <= exact_below).select("monthly")
-    exact = (o.join(F.broadcast(small), "monthly")
-             .groupBy("monthly").agg(F.count_distinct("customer_id").alias("exact")))
-    return (est.join(exact, "monthly", "left")
-            .select("monthly", "orders",
-                    F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("customers_est")))
+def approx_distinct_customers_by_month(orders: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
+    """Per purchase month: exact orders and estimated distinct buyers (a theta sketch)."""
+    return (dated_orders(orders)
+            .filter(F.col("purchased").isNotNull() & F.col("customer_id").isNotNull())
+            .groupBy("monthly")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", size)).cast("double").alias("customers_est")))
 
 
 def approx_order_value_quantiles(orders: DataFrame, payments: DataFrame,

@@ -119,6 +119,31 @@ def test_days_in_any_order_equal_backfill(spark, tmp_path, small_dir):
     assert sorted(map(tuple, a.read().collect())) == sorted(map(tuple, b.read().collect()))
 
 
+def test_stopped_backfill_redoes_only_unfinished_days(spark, tmp_path, monkeypatch):
+    """The third upsert fails half way, after its batch was staged."""
+    days = [dt.date(2017, 1, d) for d in range(1, 7)]
+    orders = _orders(spark, [(f"o{d.day}", "delivered", f"{d} 10:00:00") for d in days])
+    t = WarehouseTable(spark, str(tmp_path / "wh"))
+    staging = tmp_path / "staging"
+    args = (orders, str(tmp_path / "bronze"), t, days[0], days[-1], str(tmp_path / "progress"), str(staging), 2)
+    upsert_contract, calls = loads.upsert_contract, []
+
+    def killed(target, batch, contract, path):
+        calls.append(path)
+        if len(calls) == 3:
+            batch.write.parquet(path)
+            raise KeyboardInterrupt
+        return upsert_contract(target, batch, contract, path)
+
+    monkeypatch.setattr(loads, "upsert_contract", killed)
+    with pytest.raises(KeyboardInterrupt):
+        loads.resumable_backfill(*args)
+    monkeypatch.setattr(loads, "land_days", None)
+    assert loads.resumable_backfill(*args) == days[4:]
+    assert sorted(r.order_id for r in t.read().collect()) == [f"o{d.day}" for d in days]
+    assert not any(staging.iterdir())
+
+
 def test_new_keys_append_and_updates_rewrite_only_their_files(spark, tmp_path):
     t = WarehouseTable(spark, str(tmp_path / "files"))
     t.replace(spark.createDataFrame([(k, str(k)) for k in range(40)], KV).repartition(4), KV)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from salesmart.plans import marts, models
+from salesmart.sources.tables import SourceTables
 
 
 def test_late_delivery_model_beats_the_base_rate(spark, data_root):
@@ -37,18 +38,29 @@ def test_size_clusters_keep_every_product(spark, small_dir):
     assert list(means) == sorted(means)
 
 
-def test_forecast_follows_the_least_squares_trend(spark, small_dir):
+def test_forecast_follows_the_least_squares_trend_of_complete_months(spark, small_dir):
+    orders = SourceTables(spark, small_dir).orders
+    last = models.last_complete_month(orders)
+    assert last < orders.agg({"order_purchase_timestamp": "max"}).first()[0][:7]
     mart = marts.sales_by_category_inner_job(spark, small_dir).toPandas()
     out = models.category_demand_forecast_job(spark, small_dir).toPandas()
-    m = mart.dropna(subset=["monthly", "category"]).copy()
+    m = mart[mart.monthly <= last].dropna(subset=["monthly", "category"]).copy()
     m["t"] = m.monthly.str[:4].astype(int) * 12 + m.monthly.str[5:].astype(int)
-    t_last = m.t.max()
     cat = m.groupby("category").size().idxmax()
-    hist = m[(m.category == cat) & (m.t > t_last - 12)]
-    if len(hist) >= 2 and hist.t.nunique() >= 2:
-        slope, intercept = np.polyfit(hist.t, hist.total_bills, 1)
-        expected = max(0.0, intercept + slope * (t_last + 1))
-        got = out[(out.category == cat) & (out.months_ahead == 1)].forecast_bills.iloc[0]
-        assert abs(got - expected) <= 1e-6 * max(1.0, abs(expected))
+    hist = m[m.category == cat]
+    slope, intercept = np.polyfit(hist.t, hist.total_bills, 1)
+    expected = max(0.0, intercept + slope * (int(last[:4]) * 12 + int(last[5:]) + 1))
+    got = out[(out.category == cat) & (out.months_ahead == 1)].forecast_bills.iloc[0]
+    assert abs(got - expected) <= 1e-6 * max(1.0, abs(expected))
     assert (out.forecast_bills >= 0).all()
     assert len(out) == 3 * out.category.nunique()
+
+
+def test_forecast_beats_the_mean_on_held_out_months(spark, data_root):
+    mart = marts.sales_by_category_inner_job(spark, f"{data_root}/sf0.01")
+    forecast = models.category_demand_forecast(mart, "2018-05").toPandas()
+    m = mart.toPandas()
+    held_out = m.merge(forecast, on=["category", "monthly"])
+    mean = held_out.category.map(m[m.monthly <= "2018-05"].groupby("category").total_bills.mean())
+    assert len(held_out) > 0
+    assert (held_out.forecast_bills - held_out.total_bills).abs().sum() < (mean - held_out.total_bills).abs().sum()
