@@ -27,11 +27,6 @@ def zero_cents() -> Column:
     return F.lit(0).cast(CENTS_TYPE)
 
 
-def sum_cents(col: Column | str) -> Column:
-    """Exact sum of amounts in cents, as double; NULL when every value is NULL."""
-    return F.sum(to_cents(col)).cast("double")
-
-
 def sum_cents_or_zero(col: Column | str) -> Column:
     """Exact sum of amounts in cents, as double; 0 when every value is NULL."""
     return F.coalesce(F.sum(to_cents(col)), F.lit(0).cast(CENTS_TYPE)).cast("double")
