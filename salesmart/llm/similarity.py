@@ -4,9 +4,11 @@ The chosen-path join: each distinct text gets a min-hash signature. In several
 runs, texts are split again and again by randomly chosen signature values, so
 that similar texts stay together along some path. A bucket that is small enough
 is compared pair by pair. A larger one is compared in blocks that all hold the
-bucket's pivots; texts that join a pivot's group are settled, the others are
-split further. Only the strongest links that hold a bucket's groups together
-are emitted, never all pairs. Doubtful links are then checked on whole texts.
+bucket's pivots; texts that join a pivot's family are settled, the others are
+split further. These estimates only form families, wider than the threshold
+asks. Within a family, every pair is then compared on the shingles themselves,
+block by block; each text's similar texts are counted there, so no list of all
+pairs is ever written.
 """
 
 from __future__ import annotations
@@ -32,10 +34,12 @@ VALUES = 128
 FIRST_STEPS = 2
 #: A pair at the threshold meets in one run with a chance near 0.45, so 14 runs miss fewer than one in a thousand.
 RUNS = 14
-#: Estimates within this distance of the threshold are checked on the texts.
+#: Texts join a family from this far below the threshold, so that an error of the estimate parts no similar texts.
 DOUBT = 0.1
 #: Texts compared pair by pair; pivots in a larger bucket.
 BLOCK, PIVOTS = 200, 16
+#: Texts of a family that are compared on their shingles with as many others at once, and shingles per step of that.
+FAMILY_BLOCK, COLUMNS = 1000, 2048
 #: Rows, of 64 bits each, in the table that tells before a shuffle which texts may be wanted.
 FILTER_ROWS = 1 << 18
 
@@ -108,17 +112,17 @@ def _path_lists(paths: np.ndarray, signature: np.ndarray, steps: int) -> pa.Arra
     return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(at, pa.int64()))
 
 
-def _groups(similar: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
-    """The strongest links that join what links of ``least`` or more join (a maximum spanning forest)."""
-    outside, best, by = np.ones(len(similar), bool), np.full(len(similar), -1.0), np.zeros(len(similar), int)
-    at = 0
-    for _ in range(len(similar) - 1):
-        outside[at] = False
-        nearer = similar[at] > best
-        best[nearer], by[nearer] = similar[at][nearer], at
-        at = int(np.where(outside, best, -2.0).argmax())
-        if best[at] >= least:
-            yield int(by[at]), at, float(best[at])
+def _joins(similar: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs that join whatever the true cells of a symmetric matrix join, each new member with its group's first."""
+    fresh = similar.any(axis=1)
+    while fresh.any():
+        first = int(fresh.argmax())
+        fresh[first] = False
+        reached = np.array([first])
+        while len(reached):
+            reached = np.flatnonzero(similar[reached].any(axis=0) & fresh)
+            fresh[reached] = False
+            yield from ((first, int(i)) for i in reached)
 
 
 def _first_paths(docs: DataFrame) -> DataFrame:
@@ -140,7 +144,7 @@ def _first_paths(docs: DataFrame) -> DataFrame:
 
 
 def _compare(rows: DataFrame) -> DataFrame:
-    """Links (``a, b, similarity``) within buckets, and texts to split further (``a, path``, null ``b``).
+    """Links (``a, b``) that join families within buckets, and texts to split further (``a, path``, null ``b``).
 
     ``rows`` has ``path, node, signature``; only buckets of two or more count.
     """
@@ -161,12 +165,13 @@ def _compare(rows: DataFrame) -> DataFrame:
             signature = np.frombuffer(b"".join(raw), np.uint16).reshape(-1, VALUES)
             similar = np.stack([(signature == s).mean(axis=1) for s in signature])
             root = np.arange(len(nodes))
-            for i, j, s in _groups(similar, SIMILARITY - DOUBT):
-                out.append((path, *sorted((nodes[i], nodes[j])), s))
-                root[root == root[j]] = root[i]
+            np.fill_diagonal(similar, 0)
+            for i, j in _joins(similar >= SIMILARITY - DOUBT):
+                out.append((path, *sorted((nodes[i], nodes[j]))))
+                root[j] = i
             if whole[0] > BLOCK:
                 settled = np.isin(root, root[np.array(pivot)])
-                out.extend((path, node, None, None) for node, done in zip(nodes, settled) if not done)
+                out.extend((path, node, None) for node, done in zip(nodes, settled) if not done)
             if len(out) > 10_000:
                 yield _link_batch(out)
                 out = []
@@ -175,11 +180,11 @@ def _compare(rows: DataFrame) -> DataFrame:
 
     return stored(members.select("path", "block", "n", "pivot", "node", "signature")
                   .repartition("path", "block").sortWithinPartitions("path", "block")
-                  .mapInArrow(links, "path long, a string, b string, similarity double"), "bucket_links")
+                  .mapInArrow(links, "path long, a string, b string"), "bucket_links")
 
 
 def _link_batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = {"path": pa.int64(), "a": pa.string(), "b": pa.string(), "similarity": pa.float64()}
+    types = {"path": pa.int64(), "a": pa.string(), "b": pa.string()}
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types.values())], names=list(types))
 
 
@@ -210,32 +215,86 @@ def _maybe(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(table), (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
 
 
-def _exact(docs: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``a, b`` of ``links`` whose shingle sets are similar enough."""
-    wanted = stored(links.select(F.explode(F.array("a", "b")).alias("_node")).distinct(), "doubtful_texts")
+def _similar(texts: pa.Array, cut: int) -> np.ndarray:
+    """Which texts have similar enough shingle sets: all with all, or only those before ``cut`` with those from it on."""
+    hashes, starts = shingles(texts)
+    n = len(texts)
+    distinct, code = np.unique(hashes, return_inverse=True)
+    held = np.unique(np.repeat(np.arange(n), np.diff(starts, append=len(hashes))) * len(distinct) + code)
+    owner, code = np.divmod(held, len(distinct))
+    sizes, holders = np.bincount(owner, minlength=n), np.bincount(code)
+    common = holders[code] > 1
+    column = (np.cumsum(holders > 1) - 1)[code[common]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[common][order], column[order]
+    left, right = (slice(0, cut), slice(cut, n)) if cut else (slice(0, n), slice(0, n))
+    shared = np.zeros((left.stop, n - right.start), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        begin, end = np.searchsorted(column, (at, at + COLUMNS))
+        table = np.zeros((n, min(COLUMNS, int(column[-1]) + 1 - at)), np.float32)
+        table[owner[begin:end], column[begin:end] - at] = 1
+        shared += table[left] @ table[right].T
+    out = np.zeros((n, n), bool)
+    out[left, right] = shared >= SIMILARITY * (sizes[left, None] + sizes[None, right] - shared.astype(np.float64))
+    out |= out.T
+    np.fill_diagonal(out, False)
+    return out
+
+
+def _within_families(docs: DataFrame, families: DataFrame) -> DataFrame:
+    """``a, b, n``: texts with ``n`` similar ones in a part of their family, and a text ``b`` that these join them to.
+
+    A family (``node, component``) is dealt into blocks, and each two blocks
+    meet once, so that every pair is compared once and no task has it all.
+    """
+    sizes = stored(families.groupBy(F.col("component").alias("_component")).agg(F.count(F.lit(1)).alias("size")),
+                   "family_sizes")
+    wanted = stored(families.join(sizes, F.col("component") == F.col("_component"))
+                    .select(F.col("node").alias("_node"), "component", F.ceil(F.col("size") / FAMILY_BLOCK).alias("blocks")),
+                    "family_members")
     text = F.coalesce("text", F.lit(""))
+    # Members of a family lie side by side in the files, where they compress well.
     texts = stored(_maybe(docs.select(F.md5(text).alias("node"), text.alias("text")), wanted)
-                   .join(wanted, F.col("node") == F.col("_node"), "left_semi")
-                   .groupBy("node").agg(F.first("text").alias("text")), "texts_to_compare")
+                   .groupBy("node").agg(F.first("text").alias("text"))
+                   .join(wanted, F.col("node") == F.col("_node")).drop("_node")
+                   .sortWithinPartitions("component"), "texts_to_compare")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    met = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+                      lambda other: F.struct(F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
+    dealt = (texts.withColumn("block", block).withColumn("met", F.explode(met))
+             .select("component", "met.i", "met.j", "block", "node", "text"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
+        out = []
+        for (_, i, j), group in groupby(rows, key=lambda r: r[:3]):
+            _, _, _, blocks, nodes, texts = zip(*group)
+            cut = blocks.count(i) if i != j else 0
+            if i != j and cut in (0, len(nodes)):
+                continue
+            similar = _similar(pa.array(texts, pa.string()), cut)
+            first = np.arange(len(nodes))
+            for a, b in _joins(similar):
+                first[b] = a
+            counts = similar.sum(axis=1)
+            out.extend((nodes[k], nodes[first[k]], int(counts[k])) for k in np.flatnonzero(counts))
+            if len(out) > 10_000:
+                yield _count_batch(out)
+                out = []
+        if out:
+            yield _count_batch(out)
+
+    return stored(dealt.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j", "block")
+                  .mapInArrow(compare, "a string, b string, n long"), "similar_texts")
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                sets = []
-                for side in ("text_a", "text_b"):
-                    hashes, starts = shingles(part.column(side))
-                    sets.append([np.unique(s) for s in np.split(hashes, starts[1:])])
-                shared = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)])
-                either = np.array([len(x) + len(y) for x, y in zip(*sets)]) - shared
-                yield part.select(["a", "b"]).filter(pa.array(shared >= SIMILARITY * either))
 
-    side = lambda c: texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
-    return links.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInArrow(similar, "a string, b string")
+def _count_batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = {"a": pa.string(), "b": pa.string(), "n": pa.int64()}
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types.values())], names=list(types))
 
 
 def similar_texts(docs: DataFrame) -> DataFrame:
-    """``a, b``: links between distinct texts, enough to join every group of similar texts that was found."""
+    """``a, b, n``: each text ``a`` with similar ones; its ``n`` add up to their number, the ``b`` join it to its group."""
     texts = _first_paths(docs)
     narrow = texts.select(F.explode("paths").alias("path"), "node")
     shared = stored(narrow.groupBy(F.col("path").alias("_path")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1"),
@@ -246,7 +305,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     found = []
     while True:
         level = _compare(rows)
-        found.append(level.filter("b is not null").select("a", "b", "similarity"))
+        found.append(level.filter("b is not null").select(F.col("a").alias("src"), F.col("b").alias("dst")))
         open_ends = level.filter("b is null").select("path", F.col("a").alias("node"))
         if open_ends.isEmpty():
             break
@@ -254,10 +313,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     links = found[0]
     for more in found[1:]:
         links = links.unionByName(more)
-    links = stored(links.groupBy("a", "b").agg(F.max("similarity").alias("similarity")), "text_links")
-    doubtful = links.filter(F.col("similarity") < SIMILARITY + DOUBT)
-    return stored(links.filter(F.col("similarity") >= SIMILARITY + DOUBT).select("a", "b")
-                  .unionByName(_exact(docs, doubtful)), "similar_texts")
+    return _within_families(docs, stored(connected_components(stored(links.distinct(), "text_links")), "text_families"))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -271,9 +327,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """
     links = similar_texts(docs)
     rows = stored(keyed(docs, F.md5(F.coalesce("text", F.lit(""))).alias("node")), "document_texts")
-    groups = stored(connected_components(links.withColumnsRenamed({"a": "src", "b": "dst"})), "text_groups")
-    degree = links.select(F.explode(F.array("a", "b")).alias("_linked")).groupBy("_linked").agg(
-        F.count(F.lit(1)).alias("n_links"))
+    groups = stored(connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "text_groups")
+    degree = (links.filter("a <> b").select(F.explode(F.array("a", "b")).alias("_linked")).groupBy("_linked")
+              .agg(F.count(F.lit(1)).alias("n_links")))
     first = (rows.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
              .join(groups.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left").drop("_node")
              .withColumn("component", F.coalesce("component", "node")))
