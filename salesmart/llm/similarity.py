@@ -320,16 +320,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """Keyed rows with ``class_id, n_links, is_first`` for every document.
 
     ``class_id`` is the smallest ``doc_id`` of the group that exact copies and
-    similar texts join, step by step. ``n_links`` counts the links kept
-    between the document's text and other texts. ``is_first`` marks the group's
+    similar texts join, step by step. ``n_links`` counts the other texts that
+    are similar to the document's text. ``is_first`` marks the group's
     first document by id, then text hash. A null text counts as empty, and all
     texts without words that are equal are copies.
     """
     links = similar_texts(docs)
     rows = stored(keyed(docs, F.md5(F.coalesce("text", F.lit(""))).alias("node")), "document_texts")
     groups = stored(connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "text_groups")
-    degree = (links.filter("a <> b").select(F.explode(F.array("a", "b")).alias("_linked")).groupBy("_linked")
-              .agg(F.count(F.lit(1)).alias("n_links")))
+    degree = links.groupBy(F.col("a").alias("_linked")).agg(F.sum("n").alias("n_links"))
     first = (rows.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
              .join(groups.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left").drop("_node")
              .withColumn("component", F.coalesce("component", "node")))

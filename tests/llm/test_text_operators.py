@@ -102,7 +102,7 @@ def test_near_copies_of_a_group_larger_than_a_block(spark):
     assert {r.class_id for r in rows if r.doc_id < 1000} == {0} and sum(r.is_first for r in rows) == 2
 
 
-def test_similar_texts_of_one_template_are_all_found(spark):
+def test_similar_texts_of_one_template_are_all_found_and_counted(spark):
     # Made-up texts that share a template: most are less similar than the threshold, every two neighbours more.
     template, texts = words(5, 200).split(), []
     for i in range(1200):
@@ -110,10 +110,10 @@ def test_similar_texts_of_one_template_are_all_found(spark):
         texts.append(" ".join([*template, *own]))
     texts += [" ".join([*words(8, 300).split(), f"end{i}"]) for i in range(3)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r.class_id for r in similarity.near_copies(docs).collect()}
+    got = {r.doc_id: (r.class_id, r.n_links) for r in similarity.near_copies(docs).collect()}
     sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
     assert len(sets[0] & sets[2]) < 0.8 * len(sets[0] | sets[2]) and len(sets[0] & sets[1]) >= 0.8 * len(sets[0] | sets[1])
-    assert got == {i: i // 2 * 2 if i < 1200 else 1200 for i in range(1203)}
+    assert got == {i: (i // 2 * 2, 1) if i < 1200 else (1200, 2) for i in range(1203)}
 
 
 def test_permutation_is_exact_and_can_be_undone():
