@@ -87,6 +87,14 @@ def test_boilerplate_is_relative_to_the_site(spark):
         assert row.text == (text.replace("menu\n", "") if dropped else text) and row.dropped_lines == int(dropped)
 
 
+def test_copies_do_not_make_their_text_boilerplate(spark):
+    texts = ["first\nsecond"] * 30 + ["first\nother"] + [f"menu\nown {i}" for i in range(60)] + ["menu\n\n"]
+    got = boilerplate.drop_boilerplate(spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)],
+                                                             "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {
+        i: t.replace("menu\n", "") if "own" in t else t for i, t in enumerate(texts)}
+
+
 def test_near_copies_group_copies_and_leave_others(odd_docs):
     rows = similarity.near_copies(odd_docs).collect()
     classes = {r.doc_id: r.class_id for r in rows if r.doc_id not in (None, 9)}
