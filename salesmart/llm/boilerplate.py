@@ -14,7 +14,8 @@ from salesmart.llm.text import TOKEN
 from salesmart.session import stored
 
 MAX_RATIO = 0.1
-MIN_PAGES = 10
+#: Different pages that must hold a line: fewer may share one by chance, or be two versions of a page.
+MIN_PAGES = 3
 
 
 def _lines(text: Column) -> Column:

@@ -87,6 +87,12 @@ def test_boilerplate_is_relative_to_the_site(spark):
         assert row.text == (text.replace("menu\n", "") if dropped else text) and row.dropped_lines == int(dropped)
 
 
+def test_small_sites_lose_their_menu_too(spark):
+    pages = [(i, f"menu\nown {i}", "small") for i in range(9)] + [(i, f"menu\nown {i}", "two") for i in (9, 10)]
+    got = boilerplate.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {i: f"own {i}" if i < 9 else f"menu\nown {i}" for i in range(11)}
+
+
 def test_copies_do_not_make_their_text_boilerplate(spark):
     texts = ["first\nsecond"] * 30 + ["first\nother"] + [f"menu\nown {i}" for i in range(60)] + ["menu\n\n"]
     got = boilerplate.drop_boilerplate(spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)],
