@@ -42,7 +42,7 @@ def path_of(url: Column) -> Column:
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """``url, host, path, rule, rule_verdict`` of distinct urls; both are null where no rule fits.
+    """Distinct ``urls`` with ``host, path, rule, rule_verdict``; the last two are null where no rule fits.
 
     ``rules`` has ``verdict, host, path``. Each url looks up its host and the
     parent domains; a domain's rules are one row, so a url never multiplies.
@@ -55,12 +55,12 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     labels = F.split("host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    parsed = urls.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    parsed = urls.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     fitting = F.filter("rules", lambda r: F.startswith(F.col("path"), r["start"]))
     best = (parsed.select("*", F.explode(domains).alias("_domain")).join(by_host, "_domain")
             .groupBy("url").agg(F.max(F.array_max(fitting)).alias("best")))
     return (parsed.join(best.withColumnRenamed("url", "_url"), F.col("url") == F.col("_url"), "left")
-            .select("url", "host", "path", F.col("best.rule").alias("rule"),
+            .select(*parsed.columns, F.col("best.rule").alias("rule"),
                     F.when(F.col("best.allow"), "allow").when(~F.col("best.allow"), "block").alias("rule_verdict")))
 
 
@@ -70,34 +70,61 @@ def plain_address(url: Column) -> Column:
                     F.regexp_replace(path_of(url), r"(\.html?|/)$", ""))
 
 
+def resolve(base: Column, target: Column) -> Column:
+    """``target`` as an absolute url, as a link on the page ``base`` means it; empty if it leads to no other page."""
+    site, path = F.regexp_extract(base, r"(?s)^([^:/?#]+://[^/?#]*)", 1), path_of(base)
+    folder = F.concat(F.regexp_replace(path, r"/?[^/]*$", ""), F.lit("/"))
+    whole = (F.when((target == "") | target.startswith("#"), "")
+             .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(target.contains("://"), target).otherwise(""))
+             .when(target.startswith("//"), F.concat(F.substring_index(site, "//", 1), target))
+             .when(target.startswith("/"), F.concat(site, target))
+             .when(target.startswith("?"), F.concat(site, path, target))
+             .otherwise(F.concat(site, folder, target)))
+    part = lambda k: F.regexp_extract(whole, r"(?s)^([^:/?#]+://[^/?#]*)([^?#]*)(.*)$", k)
+    steps = F.split(F.regexp_replace(part(2), r"/(\.\.?)$", "/$1/"), "/")
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda done, x: F.when(x == ".", done).when(
+        x == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(x))))
+    return F.when(part(2).contains("/."), F.concat(part(1), F.array_join(walked, "/"), part(3))).otherwise(whole)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """``src, dst``: edges from each url to its plain address, its canonical link and its refresh target.
+    """``src, dst``: edges from each url to its canonical link and its refresh target, and from all these to their plain addresses.
 
-    Only absolute targets count. Plain addresses have no scheme and so never
-    equal a url.
+    Relative targets are resolved against the page's url.
+    Plain addresses have no scheme and so never equal a url.
     """
     url, html = F.col("url"), F.coalesce("html", F.lit(""))
     tag = F.regexp_extract(html, r"""(?i)(<link\b[^>]*\brel=["']?canonical\b[^>]*>)""", 1)
     refresh = F.regexp_extract(html, r"""(?i)<meta\b[^>]*\bhttp-equiv=["']?refresh\b[^>]*\burl=([^"'\s>]+)""", 1)
-    targets = F.array(plain_address(url), F.regexp_extract(tag, r"""(?i)\bhref=["']?([^"'\s>]+)""", 1), refresh)
-    return (pages.filter(host_of(url) != "").select(url.alias("src"), F.explode(targets).alias("dst"))
-            .filter(F.col("dst").contains("://") | (F.col("dst") == plain_address(F.col("src")))))
+    canonical = F.regexp_extract(tag, r"""(?i)\bhref=["']?([^"'\s>]+)""", 1)
+    named = stored(pages.filter(host_of(url) != "").select("url", F.explode(F.array(canonical, refresh)).alias("target"))
+                   .filter("target <> ''"), "named_targets")
+    targets = stored(named.select(url.alias("src"), resolve(url, F.col("target")).alias("dst")), "link_targets").filter(
+        host_of(F.col("dst")) != "")
+    plain = lambda c: F.struct(F.col(c).alias("src"), plain_address(F.col(c)).alias("dst"))
+    return (pages.filter(host_of(url) != "").select(plain("url").alias("edge"))
+            .unionByName(targets.select(F.explode(F.array(F.struct("src", "dst"), plain("dst"))).alias("edge")))
+            .select("edge.*"))
 
 
 def judge_urls(urls: DataFrame, links: DataFrame, rules: DataFrame) -> DataFrame:
     """``url, host, path, rule, verdict`` of every distinct url, nulls left out.
 
     ``links`` (``src, dst``) says which urls lead to the same page. A rule
-    that fits a url decides it; else the rules that fit its aliases do.
+    that fits a url decides it; else the rules that fit its aliases do, also
+    aliases that only ``links`` names.
     """
-    judged = stored(match_rules(urls.select("url").dropna().distinct(), rules), "url_verdicts")
+    ends = links.select(F.explode(F.array("src", "dst")).alias("url"), F.lit(False).alias("asked"))
+    every = (urls.select("url", F.lit(True).alias("asked")).unionByName(ends.filter(F.col("url").contains("://")))
+             .dropna().groupBy("url").agg(F.max("asked").alias("asked")))
+    judged = stored(match_rules(every, rules), "url_verdicts")
     component = stored(connected_components(links.distinct()), "url_components").select(
         F.col("node").alias("_node"), "component")
     placed = stored(judged.join(component, F.col("url") == F.col("_node"), "left").drop("_node"), "urls_by_component")
     blocked = (placed.filter(F.col("component").isNotNull() & F.col("rule").isNotNull())
                .groupBy(F.col("component").alias("_component"))
                .agg(F.bool_and(F.col("rule_verdict") == "block").alias("blocked")).filter("blocked"))
-    return (placed.join(stored(blocked, "blocked_components"), F.col("component") == F.col("_component"), "left")
+    return (placed.filter("asked").join(stored(blocked, "blocked_components"), F.col("component") == F.col("_component"), "left")
             .select("url", "host", "path", "rule", F.coalesce(
                 "rule_verdict", F.when(F.col("blocked"), "block").otherwise("allow")).alias("verdict")))
 

@@ -227,6 +227,20 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
         urls[3]: ("bad.org/ok/", "allow"), urls[4]: (None, "allow"), "none": (None, "allow")}
 
 
+def test_blocks_reach_pages_through_urls_that_are_no_pages(spark):
+    pages = [("http://a.net/x/1", '<link rel="canonical" href="https://www.bad.org/p">'), ("http://a.net/x/2", ""),
+             ("http://b.net/d/e?q", '<meta http-equiv="refresh" content="0; url=../no/1">'),
+             ("http://c.net/d/e", '<link rel=canonical href=.././no/2>'), ("http://d.net", "<link rel=canonical href=no/>"),
+             ("http://e.net/", '<link rel="canonical" href="mailto:no">'), ("http://f.net/", '<link rel="canonical" href="//bad.org/">')]
+    pages = spark.createDataFrame(pages, "url string, html string")
+    rules = [("block", "bad.org", "/"), *(("block", f"{h}.net", "/no/") for h in "bcde")]
+    got = url_filter.judge_urls(pages, url_filter.page_links(pages),
+                                spark.createDataFrame(rules, "verdict string, host string, path string"))
+    assert {r.url[7]: r.verdict for r in got.filter("url not like '%x/2'").collect()} == {
+        "a": "block", "b": "block", "c": "block", "d": "block", "e": "allow", "f": "block"}
+    assert got.count() == 7
+
+
 def test_empty_tables_give_empty_results(spark, odd_docs):
     none = odd_docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
