@@ -36,8 +36,10 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
-    return _keep(docs, similarity.near_copies(docs), "is_first")
+    """Keep one row of each group of near copies: the document with the smallest id, once even if it was loaded twice."""
+    first = keyed(_keep(docs, similarity.near_copies(docs), "is_first"),
+                  F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
+    return first.groupBy("doc_id", "text_hash").agg(F.min("_row").alias("_row")).select("_row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from salesmart.llm import (boilerplate, chat, contamination, cutting_stock, licenses, packing, quality, sharding,
                            similarity, url_filter, warc)
 
@@ -116,6 +117,12 @@ def test_near_copies_of_a_group_larger_than_a_block(spark):
     assert {r.class_id for r in rows if r.doc_id < 1000} == {0} and sum(r.is_first for r in rows) == 2
 
 
+def test_a_document_loaded_twice_stays_once(spark):
+    rows = [(1, words(1, 50), "a", "x")] * 3 + [(2, words(1, 50), "a", "x"), (None, None, "b", "x"), (None, None, "b", "x")]
+    got = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted({rows[0], rows[-1]}, key=str)
+
+
 def test_similar_texts_of_one_template_are_all_found_and_counted(spark):
     # Made-up texts that share a template: most are less similar than the threshold, every two neighbours more.
     template, texts = words(5, 200).split(), []
