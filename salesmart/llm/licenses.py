@@ -1,6 +1,6 @@
 """Recognise known licence texts, however they are cased, punctuated or spelt.
 
-A text is brought to a canonical form: lower case, no copyright lines, one
+A text is brought to a canonical form: lower case, no title or copyright lines, one
 spelling for words that licences write in several ways, words parted by one
 space. Its SHA-256 digest is looked up among the digests of known texts. The
 units looked up are each whole document and each of its lines, since a
@@ -62,6 +62,7 @@ be used to endorse or promote products derived from this software without specif
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -69,13 +70,31 @@ be used to endorse or promote products derived from this software without specif
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
 ]
 
+#: Longer licences, as published: SPDX identifier and the digest of the canonical form.
+KNOWN_DIGESTS = [
+    ("Apache-2.0", "afb9acb3cdcc9f62c0dea807e61b180de74a942420602bc66a8347548ea757ac"),
+    ("CC0-1.0", "cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e"),
+    ("GFDL-1.2-only", "c9f3f6bf311f86a90d37f5cd27e5e256fccef867c154f28b2eecded3fabbf173"),
+    ("GFDL-1.3-only", "45be0fac18364669aa9ff8ef778825466b77393a72f1eb4bcf9d21d14e31f2be"),
+    ("GPL-1.0-only", "4f278a040360eb0d18ace3bf3f62d1e74dee08b19147ca10d1ce2958679f092c"),
+    ("GPL-2.0-only", "c54789b4463f7f0bf69a5554cc8f54c00f942c42d36090c7e43b7215997e16a2"),
+    ("GPL-3.0-only", "d483950a9166777de10214522b2c1a6e3e3b5b1b2a0772522374ac9f1ae1f6ad"),
+    ("LGPL-2.0-only", "b8161f415f198aa11d8103e68eda8d57f867c2cc4d51af1365a85f9e60391232"),
+    ("LGPL-2.1-only", "454e27b848972dcc2b01a4332ec948ecfd1bc9e8f8cd291f18ae597a062fd6f0"),
+    ("LGPL-3.0-only", "e1c7b25e9116bcad127297bbfb82e6a89822822ba6bfa3af9eae995aad877765"),
+    ("MPL-1.1", "64a49d83bd8fd7a03e3441cca62f1c189748f458c0dcc541f24fe62524b4d833"),
+    ("MPL-2.0", "95f6a0d094cf3da6a140310541c7b576789031b600469b70877b34f97918e4c9"),
+]
+
 #: A line that names a copyright owner; "copyright notice" inside a sentence is not one.
-_COPYRIGHT_LINE = r"(?m)^[\s*#/;-]*(copyright\s*(\(c\)|©|\d)|\(c\)\s|©).*$"
+_COPYRIGHT_LINE = r"(?m)^[\s*#/;-]*(copyright\s*(\(c\)|©|\d)|\(c\)\s|©).*$(\s*all rights reserved\.?[ \t\r]*$)?"
+#: A first line that only names the licence, with more text below it.
+_TITLE_LINE = r"\A\s*[^\n]{0,60}\blicen[cs]e\b[ \t]*(\([^)\n]*\))?:?[ \t\r]*\n(?=\s*\S)"
 
 
 def canonical(text: Column) -> Column:
     """The canonical form of a text; empty if nothing but copyright lines and punctuation is in it."""
-    out = F.lower(text)
+    out = F.regexp_replace(F.lower(text), _TITLE_LINE, "")
     owned = F.contains(out, F.lit("copyright")) | F.contains(out, F.lit("(c)")) | F.contains(out, F.lit("©"))
     out = F.when(owned, F.regexp_replace(out, _COPYRIGHT_LINE, " ")).otherwise(out)
     for mark in "“”‘’–—":
@@ -98,7 +117,9 @@ def scan_licenses(docs: DataFrame, texts: list[tuple[str, str]] | None = None) -
     ``license`` is null and ``notices`` empty where nothing is known. A null
     text counts as empty, and an empty canonical form matches nothing.
     """
-    known = F.broadcast(known_digests(docs.sparkSession, texts or KNOWN_TEXTS))
+    spark = docs.sparkSession
+    known = F.broadcast(known_digests(spark, texts or KNOWN_TEXTS).unionByName(
+        spark.createDataFrame(KNOWN_DIGESTS, "license string, digest string")))
     text = F.coalesce("text", F.lit(""))
     whole = keyed(docs, F.sha2(canonical(text), 256).alias("digest")).join(known, "digest", "left")
     lines = (keyed(docs, F.explode(F.split(text, "\n")).alias("line")).filter(F.trim("line") != "")

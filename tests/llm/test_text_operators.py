@@ -222,6 +222,20 @@ def test_licences_match_in_other_spelling(spark):
     assert got == {1: ("MIT", []), 2: (None, []), 3: (None, ["MIT"]), 4: (None, []), 5: (None, [])}
 
 
+def test_licence_files_match_with_title_and_rights_line(spark):
+    mit, folder = licenses.KNOWN_TEXTS[0][1], "/usr/share/common-licenses"
+    texts = {"MIT": f"The MIT License (MIT)\n\nCopyright (c) 2020 A. Person\nAll rights reserved.\n\n{mit}\n"}
+    for name, file in (("Apache-2.0", "Apache-2.0"), ("GPL-3.0-only", "GPL-3"), ("MPL-2.0", "MPL-2.0")):
+        if os.path.exists(f"{folder}/{file}"):
+            with open(f"{folder}/{file}", encoding="utf-8") as text:
+                texts[name] = text.read()
+    header = '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file'
+    docs = spark.createDataFrame([*enumerate(texts.values()), (99, header), (100, "All rights reserved.")], "doc_id long, text string")
+    got = {r.doc_id: (r.license, r.notices) for r in licenses.scan_licenses(docs).collect()}
+    assert [got[i][0] for i in range(len(texts))] == list(texts)
+    assert got[99] == (None, ["Apache-2.0"]) and got[100][0] == "LicenseRef-all-rights-reserved"
+
+
 def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     urls = ["http://bad.org/x/1", "http://alias.net/1", "https://other.net/2", "http://bad.org/ok/2", "http://free.net", "none"]
     links = [(urls[1], urls[0]), (urls[2], urls[0]), (urls[4], urls[3]), (urls[4], "http://bad.org/x/9")]
