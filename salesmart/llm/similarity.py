@@ -20,10 +20,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.text import keyed
+from salesmart.llm.text import keyed, maybe_in
 from salesmart.operators.graph import connected_components
 from salesmart.session import stored
 
@@ -40,8 +40,6 @@ DOUBT = 0.1
 BLOCK, PIVOTS = 200, 16
 #: Texts of a family that are compared on their shingles with as many others at once, and shingles per step of that.
 FAMILY_BLOCK, COLUMNS = 1000, 2048
-#: Rows, of 64 bits each, in the table that tells before a shuffle which texts may be wanted.
-FILTER_ROWS = 1 << 18
 
 _RANDOM = np.random.default_rng(5)
 _FACTORS = _RANDOM.integers(1 << 31, size=VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -200,21 +198,6 @@ def _split(rows: DataFrame) -> DataFrame:
     return rows.select("path", "node", "signature").mapInArrow(children, "path long, node string, signature binary")
 
 
-def _maybe(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``node`` may be among ``wanted``'s ``_node``.
-
-    Each node sets one bit in a broadcast table of at most ``FILTER_ROWS`` rows.
-    The more nodes are wanted, the more others pass too; none is lost.
-    """
-    def place(node: str) -> tuple[Column, Column]:
-        return F.pmod(F.xxhash64(node), F.lit(FILTER_ROWS)), F.expr(f"shiftleft(1L, cast(pmod(xxhash64({node}, 1), 64) as int))")
-
-    slot, bit = place("_node")
-    table = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
-    slot, bit = place("node")
-    return rows.join(F.broadcast(table), (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
-
-
 def _similar(texts: pa.Array, cut: int) -> np.ndarray:
     """Which texts have similar enough shingle sets: all with all, or only those before ``cut`` with those from it on."""
     hashes, starts = shingles(texts)
@@ -254,7 +237,7 @@ def _within_families(docs: DataFrame, families: DataFrame) -> DataFrame:
                     "family_members")
     text = F.coalesce("text", F.lit(""))
     # Members of a family lie side by side in the files, where they compress well.
-    texts = stored(_maybe(docs.select(F.md5(text).alias("node"), text.alias("text")), wanted)
+    texts = stored(maybe_in(docs.select(F.md5(text).alias("node"), text.alias("text")), "node", wanted, "_node")
                    .groupBy("node").agg(F.first("text").alias("text"))
                    .join(wanted, F.col("node") == F.col("_node")).drop("_node")
                    .sortWithinPartitions("component"), "texts_to_compare")

@@ -10,6 +10,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 NOT_ALNUM = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: A character that is not ASCII white space.
 TOKEN = r"[^\x20\x09-\x0D]"
+#: Rows, of 64 bits each, in the table that tells before a shuffle which rows may be wanted.
+FILTER_ROWS = 1 << 18
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -31,3 +33,18 @@ def join_rows(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     right = right.withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"})
     return left.join(right, F.col("doc_id").eqNullSafe(F.col("_doc_id"))
                      & (F.col("text_hash") == F.col("_text_hash")), how).drop("_doc_id", "_text_hash")
+
+
+def maybe_in(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` may be among ``wanted``'s ``wanted_key``; the two names must differ.
+
+    Each wanted key sets one bit in a broadcast table of at most ``FILTER_ROWS``
+    rows. The more keys are wanted, the more others pass too; none is lost.
+    """
+    def place(name: str) -> tuple[Column, Column]:
+        return F.pmod(F.xxhash64(name), F.lit(FILTER_ROWS)), F.expr(f"shiftleft(1L, cast(pmod(xxhash64({name}, 1), 64) as int))")
+
+    slot, bit = place(wanted_key)
+    table = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
+    slot, bit = place(key)
+    return rows.join(F.broadcast(table), (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
