@@ -1,18 +1,12 @@
 """Warehouse tables on plain Parquet: replace, truncate-and-reload and keyed upsert.
 
-Parquet has no ``MERGE`` and overwriting a path that the same plan reads
-destroys it. A warehouse table is therefore a set of data files that never
-change, plus commit markers ``<table>/_commits/<n>`` that list the files of
-version ``n`` and the table definition. Each load writes its files to a folder
-of its own, then writes its marker under a temporary name and renames it
-without overwriting. Readers always see one whole version, and a crash at any
-step leaves the previous one. A load names the version it started from, so
-one that was overtaken by another writer fails to commit instead of dropping
-that writer's rows; an upsert then starts again from the newer version.
-
-A keyed load appends its rows and rewrites only the files that hold a key of
-the batch, so the cost of a daily load follows the batch rather than the whole
-table. Many small loads leave many small files: ``compact`` folds them.
+Parquet has no ``MERGE``, and overwriting a path that the same plan reads
+destroys it. So each load writes the table's new contents to a new folder and
+then renames it to the next version number, which is the only step that readers
+notice. A load that stops earlier leaves the version before it, and so does one
+that another load overtook: it fails, and can be run again. The file system
+must rename folders atomically. Versions are kept; delete old ones when no
+reader needs them any more.
 
 The upsert stages its batch with exact repeats folded, then counts staged
 rows per key: a NULL key or two different rows for one key fail the load
@@ -38,13 +32,16 @@ from salesmart.operators.quality import any_null
 
 log = logging.getLogger("salesmart")
 
+#: A file that holds what a caller stores with a version; Parquet readers pass over it.
+NOTE = "_note.json"
+
 
 class KeyViolation(ValueError):
     """A batch holds a NULL key or two different rows for one key."""
 
 
-class CommitConflict(RuntimeError):
-    """Another writer committed the version this load was about to write."""
+class LoadOvertaken(RuntimeError):
+    """Another load of the table finished while this one ran."""
 
 
 @dataclass(frozen=True)
@@ -71,173 +68,87 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def _data_file() -> F.Column:
-    """The file a row was read from, relative to its table."""
-    return F.regexp_extract(F.input_file_name(), r"/(s/[0-9a-f]{32}/[^/]+)$", 1)
-
-
 class WarehouseTable:
-    """A typed table kept as committed Parquet files under ``path``."""
+    """A typed table whose current contents are the newest version folder below ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = name or self.path.rsplit("/", 1)[-1]
 
-    # -- commit log
-    def _marker_path(self, name: str):
-        return _jpath(self.spark, f"{self.path}/_commits/{name}")
-
-    def versions(self) -> list[int]:
-        fs = _fs(self.spark, self.path)
-        d = _jpath(self.spark, f"{self.path}/_commits")
-        if not fs.exists(d):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(d)
-                      if s.getPath().getName().isdigit())
-
     def current_version(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
+        fs, folder = _fs(self.spark, self.path), _jpath(self.spark, self.path)
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        return max((int(n[1:]) for n in names if n.startswith("v")), default=None)
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def _commit_at(self, version: int | None) -> dict:
+    def _folder(self) -> str:
+        version = self.current_version()
         if version is None:
             raise FileNotFoundError(f"warehouse table {self.name} does not exist")
-        stream = _fs(self.spark, self.path).open(self._marker_path(f"{version:08d}"))
-        try:
-            return json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
-        finally:
-            stream.close()
+        return f"{self.path}/v{version:08d}"
 
-    def _write_marker(self, version: int, commit: dict) -> None:
-        """Publish ``commit`` as ``version``, or raise ``CommitConflict`` when that is taken."""
-        jvm = self.spark._jvm
-        fs = _fs(self.spark, self.path)
-        draft, final = self._marker_path(f"_{uuid.uuid4().hex}"), self._marker_path(f"{version:08d}")
-        out = fs.create(draft, False)
-        try:
-            out.write(bytearray(json.dumps(commit).encode("utf-8")))
-        finally:
-            out.close()
-        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-            fs.getUri(), self.spark._jsc.hadoopConfiguration())
-        never_overwrite = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
-        try:
-            files.rename(fs.makeQualified(draft), fs.makeQualified(final), never_overwrite)
-        except Py4JJavaError as e:
-            fs.delete(draft, False)
-            if fs.exists(final):
-                raise CommitConflict(f"{self.name}: version {version} was committed by another writer") from e
-            raise
+    def read(self) -> DataFrame:
+        """The current contents; an empty table keeps its columns."""
+        return self.spark.read.parquet(self._folder())
 
     def schema(self) -> T.StructType:
-        return T.StructType.fromJson(self._commit_at(self.current_version())["schema"])
-
-    def files(self) -> list[str]:
-        """Data files (relative to the table) of the current version."""
-        return sorted(self._commit_at(self.current_version())["files"])
-
-    def _read_files(self, files: Sequence[str], schema: T.StructType) -> DataFrame:
-        if not files:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in files])
-
-    def read(self) -> DataFrame:
-        """The committed contents (empty with the definition's schema if empty)."""
-        commit = self._commit_at(self.current_version())
-        return self._read_files(sorted(commit["files"]), T.StructType.fromJson(commit["schema"]))
+        return self.read().schema
 
     def meta(self) -> dict:
-        """Caller metadata stored with the current commit (empty when none)."""
-        v = self.current_version()
-        return self._commit_at(v)["meta"] if v is not None else {}
-
-    def _commit(self, base: int | None, df: DataFrame | None, schema: T.StructType,
-                meta: dict | None = None, keep: dict[str, int] | None = None) -> tuple[int, int]:
-        """Write ``df`` as new files and commit them with ``keep`` as the version after ``base``.
-
-        Row counts per file come from the written files' footers. When the
-        commit fails, the files written here are removed again.
-        """
-        version = (base or 0) + 1
-        files = dict(keep or {})
-        folder = f"s/{uuid.uuid4().hex}"
+        """What the caller stored with the current version (empty when nothing)."""
+        fs, note = _fs(self.spark, self.path), _jpath(self.spark, f"{self._folder()}/{NOTE}")
+        if not fs.exists(note):
+            return {}
+        stream = fs.open(note)
+        try:
+            return json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
+        finally:
+            stream.close()
+
+    def _publish(self, base: int | None, rows: DataFrame, schema: T.StructType, meta: dict | None = None) -> LoadReport:
+        """Write ``rows`` to a folder of their own and make it the version after ``base`` by renaming it."""
+        version, draft = (base or 0) + 1, f"{self.path}/_draft_{uuid.uuid4().hex}"
+        final = f"{self.path}/v{version:08d}"
+        jvm, fs = self.spark._jvm, _fs(self.spark, self.path)
         try:
-            if df is not None:
-                cast = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
-                cast.write.parquet(f"{self.path}/{folder}")
-                written = (self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
-                           .groupBy(_data_file().alias("file")).count())
-                files.update({r["file"]: r["count"] for r in written.collect()})
-            self._write_marker(version, {"schema": schema.jsonValue(), "files": files, "meta": meta or {}})
-        except Exception:
-            remove_own_path(self.spark, f"{self.path}/{folder}")
+            rows.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]).write.parquet(draft)
+            if meta:
+                note = fs.create(_jpath(self.spark, f"{draft}/{NOTE}"), False)
+                note.write(bytearray(json.dumps(meta).encode("utf-8")))
+                note.close()
+            files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), self.spark._jsc.hadoopConfiguration())
+            never_overwrite = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+            files.rename(fs.makeQualified(_jpath(self.spark, draft)), fs.makeQualified(_jpath(self.spark, final)), never_overwrite)
+        except Exception as e:
+            remove_own_path(self.spark, draft)
+            if isinstance(e, Py4JJavaError) and self.current_version() != base:
+                raise LoadOvertaken(f"{self.name}: another load finished first") from e
             raise
-        rows = sum(files.values())
-        log.info("committed %s version %d: %d files, %d rows", self.name, version, len(files), rows)
-        return version, rows
+        count = self.spark.read.parquet(final).count()
+        log.info("%s: version %d, %d rows", self.name, version, count)
+        return LoadReport(self.name, count, count, version)
 
-    # -- load modes
     def create(self, schema: T.StructType) -> int:
         """Define the table with ``schema`` and no rows, replacing any earlier definition."""
-        return self._commit(self.current_version(), None, schema)[0]
+        return self._publish(self.current_version(), self.spark.createDataFrame([], schema), schema).version
 
     def replace(self, df: DataFrame, schema: T.StructType | None = None) -> LoadReport:
         """Drop and recreate the table from ``df`` (its definition becomes ``schema`` or df's)."""
-        base = self.current_version()
-        schema = schema or T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema])
-        version, rows = self._commit(base, df, schema)
-        return LoadReport(self.name, rows, rows, version)
+        return self._publish(self.current_version(), df, schema or df.schema)
 
     def truncate_reload(self, batch: DataFrame, meta: dict | None = None) -> LoadReport:
         """Replace the contents with ``batch`` in one step, keeping the definition."""
-        base = self.current_version()
-        schema = T.StructType.fromJson(self._commit_at(base)["schema"])
-        version, rows = self._commit(base, batch, schema, meta)
-        return LoadReport(self.name, rows, rows, version)
-
-    def compact(self) -> LoadReport:
-        """Rewrite the table's files as few large ones; its rows and metadata stay."""
-        base = self.current_version()
-        commit = self._commit_at(base)
-        schema = T.StructType.fromJson(commit["schema"])
-        rows = self._read_files(sorted(commit["files"]), schema).hint("rebalance")
-        version, n = self._commit(base, rows, schema, commit["meta"])
-        return LoadReport(self.name, 0, n, version)
-
-    def merge(self, rows: DataFrame, keys_df: DataFrame, keys: Sequence[str],
-              meta: dict | None = None) -> LoadReport:
-        """Drop every row whose key is in ``keys_df`` and add ``rows``, in one commit.
-
-        Files without such keys stay as they are; the others are rewritten
-        without those keys. Finding them reads only the key columns and
-        returns file names. Raises ``CommitConflict`` when another writer
-        committed since the merge began.
-        """
-        base = self.current_version()
-        commit = self._commit_at(base)
-        schema = T.StructType.fromJson(commit["schema"])
-        known = commit["files"]
-        new = rows.select(*schema.fieldNames())
-        hit: set[str] = set()
-        if known:
-            batch_keys = keys_df.select(*keys).distinct()
-            hit = {r[0] for r in self._read_files(sorted(known), schema)
-                   .select(*keys, _data_file().alias("_file"))
-                   .join(batch_keys, list(keys), "left_semi").select("_file").distinct().collect()}
-            if hit:
-                new = (self._read_files(sorted(hit), schema)
-                       .join(batch_keys, list(keys), "left_anti").unionByName(new))
-        version, n = self._commit(base, new, schema, meta, {f: c for f, c in known.items() if f not in hit})
-        return LoadReport(self.name, 0, n, version)
+        return self._publish(self.current_version(), batch, self.schema(), meta)
 
     def replace_keys(self, rows: DataFrame, keys_df: DataFrame, keys: Sequence[str],
                      meta: dict | None = None) -> LoadReport:
-        """Drop every row whose key is in ``keys_df``, add ``rows``, commit in one step."""
-        return self.merge(rows, keys_df, keys, meta)
+        """Drop every row whose key is in ``keys_df`` and add ``rows``, in one step."""
+        base, current = self.current_version(), self.read()
+        kept = current.join(keys_df.select(*keys).distinct(), list(keys), "left_anti").select(*current.columns)
+        return self._publish(base, kept.unionByName(rows.select(*current.columns)), current.schema, meta)
 
 
 def stage_batch(batch: DataFrame, keys: Sequence[str], staging_path: str) -> tuple[DataFrame, int]:
@@ -265,24 +176,18 @@ def upsert(table: WarehouseTable, batch: DataFrame, keys: Sequence[str], staging
            schema: T.StructType | None = None) -> LoadReport:
     """Replace target rows whose key is in ``batch``, add new keys, delete nothing.
 
-    The batch is checked and staged first, then merged in one commit that
-    rewrites only files holding a batch key. An empty table is created from
-    ``schema`` (or the batch's) on first use. When another writer commits
-    meanwhile, the staged batch is merged again into the newer version. The
-    key joins let the planner broadcast the staged keys when their measured
-    size is small and sort-merge otherwise. The staging folder is removed
-    whether the load succeeds or fails.
+    The batch is checked and staged first; its keys are taken out of the target
+    by an anti-join, and target and batch become the next version. An empty
+    table is created from ``schema`` (or the batch's) on first use. The key
+    joins let the planner broadcast the staged keys when their measured size is
+    small and sort-merge otherwise. The staging folder is removed whether the
+    load succeeds or fails.
     """
     staged, staged_rows = stage_batch(batch, keys, staging_path)
-    definition = schema or T.StructType([T.StructField(f.name, f.dataType, True) for f in batch.schema])
     try:
-        while True:
-            try:
-                if not table.exists():
-                    table.create(definition)
-                report = table.merge(staged, staged, keys)
-                return LoadReport(table.name, staged_rows, report.target_rows, report.version)
-            except CommitConflict as conflict:
-                log.info("%s; merging again", conflict)
+        if not table.exists():
+            table.create(schema or batch.schema)
+        report = table.replace_keys(staged, staged, keys)
+        return LoadReport(table.name, staged_rows, report.target_rows, report.version)
     finally:
         remove_own_path(table.spark, staging_path)

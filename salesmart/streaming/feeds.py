@@ -289,7 +289,7 @@ def stream_sales_mart(spark: SparkSession, lines: DataFrame, orders: DataFrame,
         elif touched:
             fresh = mart_from_pairs(pairs.read().filter(month.isin(touched)), dim)
             months = spark.createDataFrame([(m,) for m in touched], "monthly string")
-            mart.merge(fresh, months, ["monthly"], meta={"batch": batch_id})
+            mart.replace_keys(fresh, months, ["monthly"], meta={"batch": batch_id})
         seen.append(batch_id)
 
     writer = (enriched.writeStream.foreachBatch(each)

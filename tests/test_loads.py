@@ -7,9 +7,10 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.operators.warehouse import CommitConflict, KeyViolation, WarehouseTable, upsert
+from salesmart.operators.warehouse import KeyViolation, LoadOvertaken, WarehouseTable, upsert
 from salesmart.plans import loads
 from tests.conftest import assert_same_rows, duck_query
 
@@ -144,60 +145,33 @@ def test_stopped_backfill_redoes_only_unfinished_days(spark, tmp_path, monkeypat
     assert not any(staging.iterdir())
 
 
-def test_new_keys_append_and_updates_rewrite_only_their_files(spark, tmp_path):
-    t = WarehouseTable(spark, str(tmp_path / "files"))
-    t.replace(spark.createDataFrame([(k, str(k)) for k in range(40)], KV).repartition(4), KV)
-    before = set(t.files())
-    assert len(before) == 4
-    upsert(t, spark.createDataFrame([(99, "new")], KV), ["k"], _stage(tmp_path))
-    assert before < set(t.files())
-    upsert(t, spark.createDataFrame([(7, "seven")], KV), ["k"], _stage(tmp_path))
-    assert len(before - set(t.files())) == 1
-    assert _rows(t) == sorted([(k, "seven" if k == 7 else str(k)) for k in range(40)] + [(99, "new")])
-
-
-def test_many_small_loads_keep_their_files_until_compacted(spark, tmp_path):
-    t = WarehouseTable(spark, str(tmp_path / "fold"))
-    for k in range(1, 6):
-        upsert(t, spark.createDataFrame([(k, str(k))], KV), ["k"], _stage(tmp_path), KV)
-    assert len(t.files()) == 5
-    t.compact()
-    assert len(t.files()) == 1
-    assert _rows(t) == [(k, str(k)) for k in range(1, 6)]
-
-
-def test_interleaved_writers_lose_no_rows(spark, table, tmp_path, monkeypatch):
-    """A second writer commits while the first one's merge is under way."""
-    write_marker = WarehouseTable._write_marker
-    other = WarehouseTable(spark, table.path)
-
-    def overtaken(self, version, commit):
-        monkeypatch.setattr(WarehouseTable, "_write_marker", write_marker)
-        upsert(other, spark.createDataFrame([(8, "other")], KV), ["k"], _stage(tmp_path))
-        write_marker(self, version, commit)
-
-    monkeypatch.setattr(WarehouseTable, "_write_marker", overtaken)
-    upsert(table, spark.createDataFrame([(9, "first")], KV), ["k"], _stage(tmp_path))
-    assert _rows(table) == [(1, "a"), (2, "b"), (8, "other"), (9, "first")]
-
+def test_overtaken_load_fails_and_can_be_run_again(spark, table, tmp_path, monkeypatch):
+    """A second writer finishes while the first one's load is under way."""
+    publish, batch = WarehouseTable._publish, spark.createDataFrame([(9, "first")], KV)
 
-def test_overtaken_replace_fails_and_keeps_the_other_commit(spark, table):
-    base = table.current_version()
-    table.truncate_reload(spark.createDataFrame([(5, "e")], KV))
-    with pytest.raises(CommitConflict):
-        table._commit(base, spark.createDataFrame([(6, "f")], KV), KV)
-    assert _rows(table) == [(5, "e")]
+    def overtaken(self, *args):
+        monkeypatch.setattr(WarehouseTable, "_publish", publish)
+        upsert(WarehouseTable(spark, table.path), spark.createDataFrame([(8, "other")], KV), ["k"], _stage(tmp_path))
+        return publish(self, *args)
 
+    monkeypatch.setattr(WarehouseTable, "_publish", overtaken)
+    with pytest.raises(LoadOvertaken):
+        upsert(table, batch, ["k"], _stage(tmp_path))
+    assert _rows(table) == [(1, "a"), (2, "b"), (8, "other")]
+    upsert(table, batch, ["k"], _stage(tmp_path))
+    assert _rows(table) == [(1, "a"), (2, "b"), (8, "other"), (9, "first")]
 
-def test_crash_before_the_marker_leaves_the_table_readable(spark, table, tmp_path, monkeypatch):
-    def crash(self, version, commit):
-        self._marker_path("x").getFileSystem(spark._jsc.hadoopConfiguration()).create(
-            self._marker_path("_half_written"), False).close()
-        raise RuntimeError("lost")
 
-    monkeypatch.setattr(WarehouseTable, "_write_marker", crash)
-    staging = _stage(tmp_path)
-    with pytest.raises(RuntimeError, match="lost"):
-        upsert(table, spark.createDataFrame([(2, "B")], KV), ["k"], staging)
+def test_failed_load_leaves_the_table_as_it_was(spark, table, tmp_path):
+    fails = spark.createDataFrame([(2, "B")], KV).withColumn("v", F.raise_error(F.lit("lost")).cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        table.replace_keys(fails, spark.createDataFrame([(2,)], "k int"), ["k"])
     assert _rows(table) == [(1, "a"), (2, "b")]
-    assert not os.path.exists(staging)
+    assert os.listdir(table.path) == ["v00000001"]
+
+
+def test_what_is_stored_with_a_version_goes_with_it(spark, table):
+    table.truncate_reload(spark.createDataFrame([(3, "c")], KV), {"batch": 7})
+    assert table.meta() == {"batch": 7}
+    table.truncate_reload(spark.createDataFrame([(4, "d")], KV))
+    assert table.meta() == {}
