@@ -67,8 +67,9 @@ def _with_prefix(windows: DataFrame, docs: DataFrame, widths: list[int]) -> Data
     spots = stored(reduce(DataFrame.unionByName, (
         _shingles(windows.select("window").filter(width == w), "window", [w]) for w in widths)), "benchmark_shingles")
     seen = _known(_shingles(docs.select(words_of("text", NOT_ALNUM).alias("words")), "words", widths).select("key"), spots)
-    counts = stored(seen.join(spots.select("key").distinct(), "key", "left_semi")
-                    .groupBy("key").agg(F.count(F.lit(1)).alias("n")), "benchmark_shingle_counts")
+    # Counting first combines a frequent shingle's rows before they are shuffled.
+    counts = stored(seen.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+                    .join(spots.select("key").distinct(), "key", "left_semi"), "benchmark_shingle_counts")
     rarest = (spots.join(counts, "key", "left").groupBy("window")
               .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "key", "at")).alias("rarest")))
     return windows.join(rarest, "window").select("window", "items", "rarest.key", F.col("rarest.at").alias("place"))

@@ -65,9 +65,15 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def plain_address(url: Column) -> Column:
-    """One address for spellings that sites serve alike: no scheme, ``www.`` or ``m.``, query, fragment or page ending."""
-    return F.concat(F.regexp_replace(host_of(url), r"^(www|m)\.", ""),
-                    F.regexp_replace(path_of(url), r"(\.html?|/)$", ""))
+    """One address for spellings that sites serve alike: no scheme, ``www.`` or ``m.``, fragment or page ending.
+
+    Its query stays, as it often names the page. A url within it is written so
+    that the address can't be taken for one.
+    """
+    query = F.regexp_extract(_after_scheme(F.coalesce(url, F.lit(""))), r"(?s)^[^?#]*(\?[^#]*)", 1)
+    address = F.concat(F.regexp_replace(host_of(url), r"^(www|m)\.", ""),
+                       F.regexp_replace(path_of(url), r"(\.html?|/)$", ""), query)
+    return F.replace(address, F.lit("://"), F.lit("%3A//"))
 
 
 def resolve(base: Column, target: Column) -> Column:

@@ -269,3 +269,38 @@ def test_empty_tables_give_empty_results(spark, odd_docs):
                   packing.pack_documents(none, packing.default_tokenizer()), sharding.shard_rows(none),
                   boilerplate.drop_boilerplate(none), quality.judge_documents(none, none), licenses.scan_licenses(none)):
         assert frame.count() == 0
+
+
+def test_only_linked_or_ruled_pages_are_blocked(spark):
+    """Every verdict equals a brute-force one, also for pages that differ only in their query."""
+    pages = [("http://a.org/p?id=1", '<link rel="canonical" href="http://bad.org/x">'), ("http://a.org/p?id=2", ""),
+             ("http://www.a.org/p.html?id=1#top", ""), ("http://a.org/p", None), ("http://a.org/p/", ""), ("http://sub.bad.org/y?q", ""),
+             ("http://bad.org/ok/1?x", '<link rel="canonical" href="/z">'), ("http://nobad.org/x", ""), ("https://b.org?u=http://bad.org/", ""),
+             ("https://b.org/of/http://bad.org/", "")]
+    pages = spark.createDataFrame([(*p, "clash") for p in pages], "url string, html string, host string").drop("host")
+    rules = [("block", "bad.org", "/"), ("allow", "bad.org", "/ok/")]
+    got = url_filter.judge_urls(pages, url_filter.page_links(pages), spark.createDataFrame(rules, "verdict string, host string, path string"))
+    blocked = {r.url for r in got.collect() if r.verdict == "block"}
+    assert blocked == {"http://a.org/p?id=1", "http://www.a.org/p.html?id=1#top", "http://sub.bad.org/y?q"}
+
+
+def test_pipeline_stages_handle_odd_rows_and_keep_their_columns(spark, odd_docs, tmp_path):
+    # Made-up labels and benchmark items beside the made-up documents; every stage works on what the one before kept.
+    docs = odd_docs.withColumn("n_chars", F.length("text"))
+    spark.createDataFrame([(9, 1, 0), (7, 1, 0), (None, None, None)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, words(9, 40)), (2, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for some in (docs, docs.limit(0)):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            left = stage(spark, some, str(tmp_path))
+            assert left.columns == docs.columns and left.count() <= some.count()
+        assert corpus_pipeline.STAGES[-1][1](spark, some, str(tmp_path)).count() >= some.count()
+
+
+def test_pipeline_run_packs_what_its_stages_keep(spark, tmp_path):
+    texts = [words(i, 80 + i) for i in range(8)]
+    texts += [texts[0], texts[1] + " end", "too short", None, words(900, 60)]
+    docs = spark.createDataFrame([(i, t, "a", len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(len(texts))], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, words(900, 60))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(range(8))
