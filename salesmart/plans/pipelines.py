@@ -19,7 +19,7 @@ from salesmart.functions.timestamps import month_label, parse_timestamp_strict,
 from salesmart.operators.warehouse import WarehouseTable, _fs, _jpath
 from salesmart.plans import loads as loads_sql
 from salesmart.plans import marts
-from salesmart.plans.loads import Warehouse, apply_order_updates, split_feed, upsert_contract
+from salesmart.plans.loads import Warehouse, apply_order_updates, upsert_contract
 from salesmart.session import run_dir
 from salesmart.sources.lake import Lake, WriteReport, reports_frame
 from salesmart.sources.tables import SourceTables
@@ -216,12 +216,22 @@ def refresh_mart_months(mart_root: str, new_mart_rows: DataFrame, months: list[s
             empty.write.mode("overwrite").parquet(part)
 
 
+def changed_months(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``m``: the purchase months, before and after, of orders that are new or whose row differs."""
+    row = F.struct(*ORDERS.columns)
+    before = old.select(F.col("order_id").alias("_order_id"), row.alias("before"))
+    changed = (new.select("order_id", row.alias("after")).join(before, F.col("order_id") == F.col("_order_id"), "left")
+               .filter(~F.col("after").eqNullSafe(F.col("before"))))
+    rows = F.filter(F.array("before", "after"), lambda r: r.isNotNull())
+    return changed.select(F.explode(rows).alias("r")).select(_purchase_month("r.order_purchase_timestamp").alias("m")).distinct()
+
+
 def mart_incremental_refresh(tables: SourceTables, work: str) -> DataFrame:
     """Apply the change feed, then rewrite only the mart months its changed orders touch.
 
-    Touched months are the old and new purchase months of every order the
-    feed replaced or added; the list is bounded by the calendar months in the
-    data. The mart of those months is recomputed from the updated orders
+    Touched months are the old and new purchase months of every order that the
+    feed added or changed; an order sent again unchanged touches none. The
+    list is bounded by the calendar months in the data. The mart of those months is recomputed from the updated orders
     (restricted to those months) and swapped in partition by partition.
     """
     spark = tables.spark
@@ -234,13 +244,9 @@ def mart_incremental_refresh(tables: SourceTables, work: str) -> DataFrame:
     target = wh.table("public", "orders")
     upsert_contract(target, tables.orders, ORDERS, wh.staging())
     old = target.read()
-    applied, _ = split_feed(tables.updates)
     apply_order_updates(target, tables.updates, f"{work}/quarantine/orders", wh.staging())
     new = target.read()
-    changed = applied.select("order_id")
-    touched = (changed.join(old, "order_id").select(_purchase_month().alias("m"))
-               .unionByName(changed.join(new, "order_id").select(_purchase_month().alias("m")))
-               .distinct())
+    touched = changed_months(old, new)
     months = [r[0] for r in touched.collect()]
     listed = [m for m in months if m is not None]
     in_months = _purchase_month().isin(listed)
