@@ -32,11 +32,6 @@ def sum_cents_or_zero(col: Column | str) -> Column:
     return F.coalesce(F.sum(to_cents(col)), F.lit(0).cast(CENTS_TYPE)).cast("double")
 
 
-def round_half_even_cents(col: Column | str) -> Column:
-    """Round a double to 2 places the way NumPy does (``rint(x*100)/100``)."""
-    return F.rint(_c(col) * 100) / 100
-
-
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """True division, NULL instead of an error when the denominator is 0 or NULL."""
     return F.try_divide(_c(numerator).cast("double"), _c(denominator).cast("double"))
