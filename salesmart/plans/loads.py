@@ -93,8 +93,8 @@ def existing_day_partitions(spark: SparkSession, root: str) -> set[dt.date]:
     return out
 
 
-def land_days(orders: DataFrame, bronze_root: str, first: dt.date, last: dt.date) -> set[dt.date]:
-    """Replace the bronze partitions of ``first..last`` with exactly those days' rows.
+def land_dated(batch: DataFrame, bronze_root: str, first: dt.date, last: dt.date) -> set[dt.date]:
+    """Replace the bronze partitions of ``first..last`` with ``batch``, whose rows carry their ``purchase_date``.
 
     Days with rows are written with dynamic partition overwrite in one job
     that spreads a large day over several tasks; requested days that had a
@@ -102,22 +102,27 @@ def land_days(orders: DataFrame, bronze_root: str, first: dt.date, last: dt.date
     stale rows survive. The source is read again to find those only when the
     range had partitions before. Returns the days that now have a partition.
     """
-    spark = orders.sparkSession
+    spark = batch.sparkSession
     before = {d for d in existing_day_partitions(spark, bronze_root) if first <= d <= last}
-    batch = extract_days(orders, first, last)
     (batch.hint("rebalance", F.col(DAY_COLUMN)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY_COLUMN).parquet(bronze_root))
     if before:
         landed = {r[0] for r in batch.select(DAY_COLUMN).distinct().collect()}
-        empty = spark.createDataFrame([], ORDERS.schema)
+        empty = spark.createDataFrame([], batch.drop(DAY_COLUMN).schema)
         for day in sorted(before - landed):
             empty.write.mode("overwrite").parquet(_partition_path(bronze_root, day))
     return {d for d in existing_day_partitions(spark, bronze_root) if first <= d <= last}
 
 
-def read_days(spark: SparkSession, bronze_root: str, first: dt.date, last: dt.date) -> DataFrame:
+def land_days(orders: DataFrame, bronze_root: str, first: dt.date, last: dt.date) -> set[dt.date]:
+    """Replace the bronze partitions of ``first..last`` with exactly those days' orders."""
+    return land_dated(extract_days(orders, first, last), bronze_root, first, last)
+
+
+def read_days(spark: SparkSession, bronze_root: str, first: dt.date, last: dt.date,
+              contract: TableContract = ORDERS) -> DataFrame:
     """The bronze rows of ``first..last``, pruned to those partitions."""
-    schema = T.StructType(ORDERS.schema.fields + [T.StructField(DAY_COLUMN, T.DateType(), True)])
+    schema = T.StructType(contract.schema.fields + [T.StructField(DAY_COLUMN, T.DateType(), True)])
     if not existing_day_partitions(spark, bronze_root):
         return spark.createDataFrame([], schema)
     return (spark.read.schema(schema).parquet(bronze_root)
