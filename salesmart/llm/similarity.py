@@ -5,7 +5,8 @@ runs, texts are split again and again by randomly chosen signature values, so
 that similar texts stay together along some path. A bucket that is small enough
 is compared pair by pair. A larger one is compared in blocks that all hold the
 bucket's pivots; texts that join a pivot's family are settled, the others are
-split further. These estimates only form families, wider than the threshold
+split further. Runs are repeated until the latest ones bring so little that the
+target recall is met. These estimates only form families, wider than the threshold
 asks. Within a family, every pair is then compared on the shingles themselves,
 block by block; each text's similar texts are counted there, so no list of all
 pairs is ever written.
@@ -13,6 +14,7 @@ pairs is ever written.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -27,13 +29,17 @@ from salesmart.llm.text import keyed, maybe_in
 from salesmart.operators.graph import connected_components
 from salesmart.session import stored
 
+log = logging.getLogger("salesmart")
+
 SHINGLE, SIMILARITY = 5, 0.8
 #: Signature values per text; the standard error of a similarity near 0.8 is 0.035.
 VALUES = 128
 #: Splits before texts are first brought together: chance meetings, which grow with the corpus, are rare after two.
 FIRST_STEPS = 2
-#: A pair at the threshold meets in one run with a chance near 0.45, so 14 runs miss fewer than one in a thousand.
-RUNS = 14
+#: Runs made at a time. A pair at the threshold meets in one run with a chance near 0.45, and less often in crowded buckets.
+RUNS = 7
+#: Share of all joins between texts that must be found, as estimated from what one set of runs finds of another's.
+RECALL = 0.999
 #: Texts join a family from this far below the threshold, so that an error of the estimate parts no similar texts.
 DOUBT = 0.1
 #: Texts compared pair by pair; pivots in a larger bucket.
@@ -123,22 +129,35 @@ def _joins(similar: np.ndarray) -> Iterator[tuple[int, int]]:
             yield from ((first, int(i)) for i in reached)
 
 
-def _first_paths(docs: DataFrame) -> DataFrame:
-    """``node, signature, paths`` of each distinct text; ``node`` is its MD5 digest."""
+def _signed_texts(docs: DataFrame) -> DataFrame:
+    """``node, signature`` of each distinct text; ``node`` is its MD5 digest."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                signature = signatures(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("node"), pa.array([s.tobytes() for s in signature], pa.binary()),
-                     _path_lists(np.arange(RUNS), signature, FIRST_STEPS)], names=["node", "signature", "paths"])
+                    [part.column("node"), pa.array([s.tobytes() for s in signatures(part.column("text"))], pa.binary())],
+                    names=["node", "signature"])
 
     text = F.coalesce("text", F.lit(""))
     return stored(docs.select(F.md5(text).alias("node"), text.alias("text"))
-                  .mapInArrow(sketch, "node string, signature binary, paths array<long>")
-                  .groupBy("node").agg(F.first("signature").alias("signature"), F.first("paths").alias("paths")),
-                  "text_signatures")
+                  .mapInArrow(sketch, "node string, signature binary")
+                  .groupBy("node").agg(F.first("signature").alias("signature")), "text_signatures")
+
+
+def _first_paths(texts: DataFrame, first_run: int) -> DataFrame:
+    """``path, node``: where the next ``RUNS`` runs first bring texts together."""
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                signature = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint16).reshape(-1, VALUES)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("node"), _path_lists(np.arange(first_run, first_run + RUNS), signature, FIRST_STEPS)],
+                    names=["node", "paths"])
+
+    return stored(texts.select("node", "signature").mapInArrow(walk, "node string, paths array<long>"),
+                  "first_paths").select(F.explode("paths").alias("path"), "node")
 
 
 def _compare(rows: DataFrame) -> DataFrame:
@@ -276,10 +295,9 @@ def _count_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types.values())], names=list(types))
 
 
-def similar_texts(docs: DataFrame) -> DataFrame:
-    """``a, b, n``: each text ``a`` with similar ones; its ``n`` add up to their number, the ``b`` join it to its group."""
-    texts = _first_paths(docs)
-    narrow = texts.select(F.explode("paths").alias("path"), "node")
+def _families_of_runs(texts: DataFrame, first_run: int) -> DataFrame:
+    """``node, component``: what ``RUNS`` runs from ``first_run`` on join."""
+    narrow = _first_paths(texts, first_run)
     shared = stored(narrow.groupBy(F.col("path").alias("_path")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1"),
                     "shared_paths")
     bodies = texts.select(F.col("node").alias("_node"), "signature")
@@ -296,7 +314,43 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     links = found[0]
     for more in found[1:]:
         links = links.unionByName(more)
-    return _within_families(docs, stored(connected_components(stored(links.distinct(), "text_links")), "text_families"))
+    return stored(connected_components(stored(links.distinct(), "text_links")), "text_families")
+
+
+def _joins_in(families: DataFrame) -> int:
+    """How many links it takes to join the families: their texts less one for each family."""
+    return families.filter("node <> component").count()
+
+
+def missed_share(known: int, fresh: int, both: int) -> float:
+    """Estimated share of joins that two independent searches missed, from how many each and both of them found.
+
+    Capture and recapture: the one search misses of all joins what it misses of the other's.
+    """
+    if not known and not fresh:
+        return 0.0
+    return (1 - both / known if known else 1.0) * (1 - both / fresh if fresh else 1.0)
+
+
+def text_families(texts: DataFrame, recall: float = RECALL) -> DataFrame:
+    """``node, component``: families from as many runs as the target ``recall`` takes, two sets of them at least."""
+    known = _families_of_runs(texts, 0)
+    n_known, first_run = _joins_in(known), RUNS
+    while True:
+        fresh = _families_of_runs(texts, first_run)
+        edges = known.unionByName(fresh).select(F.col("node").alias("src"), F.col("component").alias("dst"))
+        known = stored(connected_components(edges), "text_families")
+        n_fresh, n_all = _joins_in(fresh), _joins_in(known)
+        missed = missed_share(n_known, n_fresh, n_known + n_fresh - n_all)
+        log.info("%d runs join texts %d times; estimated share missed: %.5f", first_run + RUNS, n_all, missed)
+        if missed <= 1 - recall:
+            return known
+        n_known, first_run = n_all, first_run + RUNS
+
+
+def similar_texts(docs: DataFrame) -> DataFrame:
+    """``a, b, n``: each text ``a`` with similar ones; its ``n`` add up to their number, the ``b`` join it to its group."""
+    return _within_families(docs, text_families(_signed_texts(docs)))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
