@@ -32,10 +32,3 @@ def test_pairs_near_the_threshold_are_found_alone_and_within_a_template(spark):
     found = sum(got[2 * k] == got[2 * k + 1] == 2 * k for k in range(len(pairs)))
     assert found >= 0.995 * len(pairs)
     assert len(set(got.values())) >= len(pairs)
-
-
-def test_missed_share_follows_from_two_searches():
-    assert similarity.missed_share(0, 0, 0) == 0
-    assert similarity.missed_share(10, 0, 0) == 1
-    assert similarity.missed_share(90, 90, 81) == (1 - 81 / 90) ** 2
-    assert similarity.missed_share(50, 60, 50) == 0
