@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import (backlog, baskets, catalogue, customers, daily_sales, history, landing, loads, mart_reports,
-                             marts, models, pipelines, quality, reports, service, sketches)
+                             marts, models, pipelines, quality, recommend, reports, service, sketches)
 from salesmart.session import build_session
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -23,7 +23,7 @@ def jobs() -> dict[str, Job]:
     """Every job that reads a folder of source tables, by name."""
     out: dict[str, Job] = {}
     for module in (marts, reports, customers, mart_reports, quality, loads, pipelines, landing, sketches,
-                   baskets, models, service, history, backlog, catalogue, daily_sales):
+                   baskets, models, service, history, backlog, catalogue, daily_sales, recommend):
         for attr in dir(module):
             if attr.endswith("_job") and callable(getattr(module, attr)):
                 out[attr[: -len("_job")]] = getattr(module, attr)
