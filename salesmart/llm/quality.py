@@ -22,10 +22,11 @@ THRESHOLD = -0.1
 
 def _features(words: DataFrame) -> DataFrame:
     """One row per word and per pair of neighbours, hashed into ``bucket``."""
+    following = F.get("words", F.col("at") + 1)
+    single = F.pmod(F.xxhash64("word"), F.lit(BUCKETS))
+    pair = F.pmod(F.xxhash64("word", following), F.lit(BUCKETS))
     return (words.select("*", F.posexplode("words").alias("at", "word"))
-            .select("*", F.explode(F.array(
-                F.pmod(F.xxhash64("word"), F.lit(BUCKETS)),
-                F.pmod(F.xxhash64("word", F.get("words", F.col("at") + 1)), F.lit(BUCKETS)))).alias("bucket"))
+            .select("*", F.explode(F.when(following.isNull(), F.array(single)).otherwise(F.array(single, pair))).alias("bucket"))
             .drop("words", "at", "word"))
 
 

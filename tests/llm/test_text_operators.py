@@ -304,3 +304,8 @@ def test_pipeline_run_packs_what_its_stages_keep(spark, tmp_path):
     spark.createDataFrame([(i, 1, 0) for i in range(len(texts))], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, words(900, 60))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(range(8))
+
+
+def test_scores_count_each_word_and_each_pair_once(spark):
+    features = quality._features(spark.createDataFrame([(1, ["a", "b", "c"]), (2, ["a"]), (3, [])], "doc_id long, words array<string>"))
+    assert {r.doc_id: r["count"] for r in features.groupBy("doc_id").count().collect()} == {1: 5, 2: 1}
