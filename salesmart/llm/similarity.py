@@ -5,14 +5,19 @@ runs, texts are split again and again by randomly chosen signature values, so
 that similar texts stay together along some path. A bucket that is small enough
 is compared pair by pair. A larger one is compared in blocks that all hold the
 bucket's pivots; texts that join a pivot's family are settled, the others are
-split further. These estimates only form families, wider than the threshold
-asks. Within a family, every pair is then compared on the shingles themselves,
-block by block; each text's similar texts are counted there, so no list of all
-pairs is ever written.
+split further. Half of the runs tells how much the other half missed, and runs
+are added until the estimated recall meets its target.
+
+These estimates only form families, wider than the threshold asks. A large
+family is parted again by its rare shingles, so that texts which only share a
+template are not compared. Within a part, every pair is then compared on the
+shingles themselves, block by block; each text's similar texts are counted
+there, so no list of all pairs is ever written.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -32,14 +37,20 @@ SHINGLE, SIMILARITY = 5, 0.8
 VALUES = 128
 #: Splits before texts are first brought together: chance meetings, which grow with the corpus, are rare after two.
 FIRST_STEPS = 2
-#: A pair at the threshold meets in one run with a chance near 0.45, so 14 runs miss fewer than one in a thousand.
+#: Runs made at once. A pair at the threshold meets in one run with a chance near 0.45.
 RUNS = 14
+#: Share of texts with a similar one that must have met it; runs are repeated until the estimate is this high.
+RECALL = 0.999
 #: Texts join a family from this far below the threshold, so that an error of the estimate parts no similar texts.
 DOUBT = 0.1
 #: Texts compared pair by pair; pivots in a larger bucket.
 BLOCK, PIVOTS = 200, 16
 #: Texts of a family that are compared on their shingles with as many others at once, and shingles per step of that.
 FAMILY_BLOCK, COLUMNS = 1000, 2048
+#: Blocks of a family that are compared directly; beyond, copying each text once per block costs more than parting them.
+DIRECT_BLOCKS = 4
+
+log = logging.getLogger("salesmart")
 
 _RANDOM = np.random.default_rng(5)
 _FACTORS = _RANDOM.integers(1 << 31, size=VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -90,13 +101,15 @@ def _children(paths: np.ndarray, signature: np.ndarray) -> tuple[np.ndarray, np.
     """Split once: for each way down, the row it starts from and the new path.
 
     A bucket is split by each signature place with a chance of 1 / (similarity
-    * VALUES); its path alone decides which, so all its members agree.
+    * VALUES); its path alone decides which, so all its members agree. The
+    lowest bit of a path stays: it tells which half of the runs it belongs to.
     """
     paths = paths.astype(np.uint64)
     draw = _mix(paths[:, None] + np.arange(1, VALUES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     row, place = np.nonzero(draw < np.uint64(int(2**64 / (SIMILARITY * VALUES))))
     down = _mix(paths[row] + (place.astype(np.uint64) << np.uint64(16)) + np.uint64(1 << 40))
-    return row, _mix(down + signature[row, place]).astype(np.int64)
+    down = _mix(down + signature[row, place])
+    return row, (down ^ ((down ^ paths[row]) & np.uint64(1))).astype(np.int64)
 
 
 def _path_lists(paths: np.ndarray, signature: np.ndarray, steps: int) -> pa.Array:
@@ -144,6 +157,8 @@ def _first_paths(docs: DataFrame) -> DataFrame:
 def _compare(rows: DataFrame) -> DataFrame:
     """Links (``a, b``) that join families within buckets, and texts to split further (``a, path``, null ``b``).
 
+    ``near`` tells whether ``b`` met a text that seems similar enough itself.
+
     ``rows`` has ``path, node, signature``; only buckets of two or more count.
     """
     sizes = stored(rows.groupBy(F.col("path").alias("_path")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1"),
@@ -165,11 +180,11 @@ def _compare(rows: DataFrame) -> DataFrame:
             root = np.arange(len(nodes))
             np.fill_diagonal(similar, 0)
             for i, j in _joins(similar >= SIMILARITY - DOUBT):
-                out.append((path, *sorted((nodes[i], nodes[j]))))
+                out.append((path, nodes[i], nodes[j], bool(similar[j].max() >= SIMILARITY)))
                 root[j] = i
             if whole[0] > BLOCK:
                 settled = np.isin(root, root[np.array(pivot)])
-                out.extend((path, node, None) for node, done in zip(nodes, settled) if not done)
+                out.extend((path, node, None, False) for node, done in zip(nodes, settled) if not done)
             if len(out) > 10_000:
                 yield _link_batch(out)
                 out = []
@@ -177,12 +192,12 @@ def _compare(rows: DataFrame) -> DataFrame:
             yield _link_batch(out)
 
     return stored(members.select("path", "block", "n", "pivot", "node", "signature")
-                  .repartition("path", "block").sortWithinPartitions("path", "block")
-                  .mapInArrow(links, "path long, a string, b string"), "bucket_links")
+                  .repartition("path", "block").sortWithinPartitions("path", "block", "node")
+                  .mapInArrow(links, "path long, a string, b string, near boolean"), "bucket_links")
 
 
 def _link_batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = {"path": pa.int64(), "a": pa.string(), "b": pa.string()}
+    types = {"path": pa.int64(), "a": pa.string(), "b": pa.string(), "near": pa.bool_()}
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types.values())], names=list(types))
 
 
@@ -224,23 +239,70 @@ def _similar(texts: pa.Array, cut: int) -> np.ndarray:
     return out
 
 
+def _placed(families: DataFrame) -> DataFrame:
+    """``_node, component, blocks``: every member with the number of blocks that its family (``node, component``) fills."""
+    sizes = stored(families.groupBy(F.col("component").alias("_component")).agg(F.count(F.lit(1)).alias("size")),
+                   "family_sizes")
+    return stored(families.join(sizes, F.col("component") == F.col("_component"))
+                  .select(F.col("node").alias("_node"), "component", F.ceil(F.col("size") / FAMILY_BLOCK).alias("blocks")),
+                  "family_members")
+
+
+def _parts(texts: DataFrame) -> DataFrame:
+    """``node, component``: families (``component, node, text``) in parts, with every two similar texts in one part.
+
+    With a family's shingles in order, rarest first, two similar texts share one
+    among the first fifth of each. Texts that share one there are joined, step
+    by step. A text that shares none has no similar text and is left out.
+    """
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                hashes, starts = shingles(part.column("text"))
+                held = pa.ListArray.from_arrays(pa.array(np.append(starts, len(hashes)), pa.int32()),
+                                                pa.array(hashes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column("component"), part.column("node"), held],
+                                                 names=["component", "node", "held"])
+
+    sets = stored(texts.select("component", "node", "text")
+                  .mapInArrow(spell_out, "component string, node string, held array<long>")
+                  .withColumn("held", F.array_distinct("held")), "family_shingles")
+    each = sets.select("component", "node", F.explode("held").alias("shingle"))
+    shared = stored(each.groupBy(F.col("component").alias("_component"), F.col("shingle").alias("_shingle"))
+                    .agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "family_shingle_counts")
+    ranked = (each.join(shared, (F.col("component") == F.col("_component")) & (F.col("shingle") == F.col("_shingle")), "left")
+              .groupBy("component", "node")
+              .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("ranked")))
+    size = F.size("ranked")
+    rare = stored(ranked.select("component", "node", F.explode(F.slice(
+        "ranked", F.lit(1), size - F.ceil(size * F.lit(SIMILARITY)).cast("int") + 1)).alias("rare"))
+        .filter("rare.n > 1").select("component", "node", "rare.shingle"), "rare_shingles")
+    first = stored(rare.groupBy(F.col("component").alias("_component"), F.col("shingle").alias("_shingle"))
+                   .agg(F.min("node").alias("dst")), "rare_shingle_firsts")
+    joins = (rare.join(first, (F.col("component") == F.col("_component")) & (F.col("shingle") == F.col("_shingle")))
+             .select(F.col("node").alias("src"), "dst").filter("src <> dst").distinct())
+    return stored(connected_components(stored(joins, "rare_shingle_links")), "family_parts")
+
+
 def _within_families(docs: DataFrame, families: DataFrame) -> DataFrame:
     """``a, b, n``: texts with ``n`` similar ones in a part of their family, and a text ``b`` that these join them to.
 
     A family (``node, component``) is dealt into blocks, and each two blocks
     meet once, so that every pair is compared once and no task has it all.
     """
-    sizes = stored(families.groupBy(F.col("component").alias("_component")).agg(F.count(F.lit(1)).alias("size")),
-                   "family_sizes")
-    wanted = stored(families.join(sizes, F.col("component") == F.col("_component"))
-                    .select(F.col("node").alias("_node"), "component", F.ceil(F.col("size") / FAMILY_BLOCK).alias("blocks")),
-                    "family_members")
+    wanted = _placed(families)
     text = F.coalesce("text", F.lit(""))
     # Members of a family lie side by side in the files, where they compress well.
     texts = stored(maybe_in(docs.select(F.md5(text).alias("node"), text.alias("text")), "node", wanted, "_node")
                    .groupBy("node").agg(F.first("text").alias("text"))
                    .join(wanted, F.col("node") == F.col("_node")).drop("_node")
                    .sortWithinPartitions("component"), "texts_to_compare")
+    large = texts.filter(F.col("blocks") > DIRECT_BLOCKS)
+    if not large.isEmpty():
+        parted = stored(large.select("node", "text").join(_placed(_parts(large)), F.col("node") == F.col("_node"))
+                        .drop("_node").sortWithinPartitions("component"), "texts_to_compare")
+        texts = texts.filter(F.col("blocks") <= DIRECT_BLOCKS).unionByName(parted)
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     met = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
                       lambda other: F.struct(F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
@@ -276,27 +338,62 @@ def _count_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types.values())], names=list(types))
 
 
-def similar_texts(docs: DataFrame) -> DataFrame:
-    """``a, b, n``: each text ``a`` with similar ones; its ``n`` add up to their number, the ``b`` join it to its group."""
-    texts = _first_paths(docs)
-    narrow = texts.select(F.explode("paths").alias("path"), "node")
+def _other_paths(texts: DataFrame, run: int) -> DataFrame:
+    """``node, paths`` of ``RUNS`` further runs, the first of which is number ``run``."""
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                signature = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint16).reshape(-1, VALUES)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("node"), _path_lists(np.arange(run, run + RUNS), signature, FIRST_STEPS)],
+                    names=["node", "paths"])
+    return stored(texts.select("node", "signature").mapInArrow(walk, "node string, paths array<long>"), "text_paths")
+
+
+def _meetings(texts: DataFrame, paths: DataFrame) -> DataFrame:
+    """``src, dst, half, near``: links between texts that meet somewhere below their ``paths``."""
+    narrow = paths.select(F.explode("paths").alias("path"), "node")
     shared = stored(narrow.groupBy(F.col("path").alias("_path")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1"),
                     "shared_paths")
     bodies = texts.select(F.col("node").alias("_node"), "signature")
     rows = stored(narrow.join(shared, F.col("path") == F.col("_path"), "left_semi")
                   .join(bodies, F.col("node") == F.col("_node")).select("path", "node", "signature"), "bucket_members")
-    found = []
+    links = None
     while True:
         level = _compare(rows)
-        found.append(level.filter("b is not null").select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        found = level.filter("b is not null").select(F.col("a").alias("src"), F.col("b").alias("dst"),
+                                                     F.pmod("path", F.lit(2)).alias("half"), "near")
+        links = found if links is None else links.unionByName(found)
         open_ends = level.filter("b is null").select("path", F.col("a").alias("node"))
         if open_ends.isEmpty():
-            break
+            return links
         rows = stored(_split(open_ends.join(bodies, F.col("node") == F.col("_node")).drop("_node")), "bucket_members")
-    links = found[0]
-    for more in found[1:]:
-        links = links.unionByName(more)
-    return _within_families(docs, stored(connected_components(stored(links.distinct(), "text_links")), "text_families"))
+
+
+def _recall(links: DataFrame) -> float:
+    """Estimated share of texts with a similar one that met one.
+
+    What one half of the runs found and the other found too is the recall of
+    either half; a text is missed if both halves miss it.
+    """
+    seen = links.filter("near").groupBy("dst").agg(F.min("half").alias("low"), F.max("half").alias("high"))
+    both, either = seen.agg(F.count(F.when(F.col("low") != F.col("high"), 1)), F.count(F.lit(1))).first()
+    # The halves hold both + either texts together.
+    return 1 - (1 - 2 * both / (both + either)) ** 2 if either else 1.0
+
+
+def similar_texts(docs: DataFrame) -> DataFrame:
+    """``a, b, n``: each text ``a`` with similar ones; its ``n`` add up to their number, the ``b`` join it to its group."""
+    texts = _first_paths(docs)
+    links, runs = _meetings(texts, texts), RUNS
+    while (recall := _recall(links)) < RECALL:
+        log.info("estimated recall %.4f after %d runs", recall, runs)
+        links = links.unionByName(_meetings(texts, _other_paths(texts, runs)))
+        runs += RUNS
+    log.info("estimated recall %.4f after %d runs", recall, runs)
+    pairs = stored(links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct(), "text_links")
+    return _within_families(docs, stored(connected_components(pairs), "text_families"))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
