@@ -37,8 +37,8 @@ SHINGLE, SIMILARITY = 5, 0.8
 VALUES = 128
 #: Splits before texts are first brought together: chance meetings, which grow with the corpus, are rare after two.
 FIRST_STEPS = 2
-#: Runs made at once. A pair at the threshold meets in one run with a chance near 0.45.
-RUNS = 14
+#: Runs made at once. A pair at the threshold meets in one run with a chance near 0.7.
+RUNS = 8
 #: Share of texts with a similar one that must have met it; runs are repeated until the estimate is this high.
 RECALL = 0.999
 #: Texts join a family from this far below the threshold, so that an error of the estimate parts no similar texts.
@@ -100,13 +100,20 @@ def signatures(texts: pa.Array) -> np.ndarray:
 def _children(paths: np.ndarray, signature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Split once: for each way down, the row it starts from and the new path.
 
-    A bucket is split by each signature place with a chance of 1 / (similarity
-    * VALUES); its path alone decides which, so all its members agree. The
-    lowest bit of a path stays: it tells which half of the runs it belongs to.
+    A bucket is split by one signature place or by two, ``1 / SIMILARITY`` on
+    average, so that a pair at the threshold keeps one common way down. The path
+    alone decides which places, so all members agree. At least one is always
+    drawn: otherwise whole runs would end for every text at once. The lowest
+    bit of a path stays: it tells which half of the runs it belongs to.
     """
     paths = paths.astype(np.uint64)
-    draw = _mix(paths[:, None] + np.arange(1, VALUES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    row, place = np.nonzero(draw < np.uint64(int(2**64 / (SIMILARITY * VALUES))))
+    draw = _mix(_mix(paths + np.uint64(0x9E3779B97F4A7C15)))
+    one = draw % np.uint64(VALUES)
+    other = (one + np.uint64(1) + (draw >> np.uint64(8)) % np.uint64(VALUES - 1)) % np.uint64(VALUES)
+    again = np.flatnonzero((draw >> np.uint64(32)) < np.uint64(int((1 / SIMILARITY - 1) * 2**32)))
+    row, place = np.concatenate([np.arange(len(paths)), again]), np.concatenate([one, other[again]]).astype(np.int64)
+    order = np.argsort(row, kind="stable")
+    row, place = row[order], place[order]
     down = _mix(paths[row] + (place.astype(np.uint64) << np.uint64(16)) + np.uint64(1 << 40))
     down = _mix(down + signature[row, place])
     return row, (down ^ ((down ^ paths[row]) & np.uint64(1))).astype(np.int64)
