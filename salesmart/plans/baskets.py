@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,12 +60,9 @@ def _cooccurrence(width: int):
     def run(batches):
         m = np.zeros((width, width), dtype=np.int64)
         for b in batches:
-            items = b.column("items").to_pylist()
-            if not items:
-                continue
+            items = b.column("items")
             x = np.zeros((len(items), width), dtype=np.int64)
-            for r, idx in enumerate(items):
-                x[r, idx] = 1
+            x[pc.list_parent_indices(items).to_numpy(), pc.list_flatten(items).to_numpy()] = 1
             m += x.T @ x
         a, c = np.nonzero(m)
         yield pa.RecordBatch.from_pydict({"a": a.astype(np.int32), "b": c.astype(np.int32),
