@@ -1,22 +1,20 @@
 """Alerts on orders that stay in an unfinished status for too long, from the order change feed.
 
-Each order's status is keyed state with a timer. The feed's own extraction
-times are the clock: as soon as they show that a status has lasted too long,
-the order's timer fires and the alert is written, while the order still waits.
-State, timers and written alerts are committed together per micro-batch, so a
+The feed's own extraction times are the clock: as soon as they show that a
+status has lasted too long, the alert is written, while the order still waits.
+Every micro-batch works in its rows for all orders at once. What it leaves of
+the orders that still wait and what it reports are one version of a table, so a
 restart neither loses nor repeats an alert.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from salesmart.functions.timestamps import parse_timestamp_lenient
+from salesmart.operators.warehouse import WarehouseTable
 from salesmart.streaming.feeds import run_to_end
 
 #: Statuses that an order may stay in for good.
@@ -24,127 +22,92 @@ FINISHED = ("delivered", "canceled", "unavailable")
 STALLED_AFTER_DAYS = 30
 
 ALERTS = "order_id string, stalled_since timestamp_ntz, order_status string"
-#: The status that held before the latest extraction time (``since``, ``told``: an alert is out), and the one read then.
-STATE = "status string, since long, told boolean, last_status string, last_at long"
-DAY_MS = 24 * 60 * 60 * 1000
-#: Stands for "no time yet"; before all extraction times.
-NEVER = -(1 << 62)
-
-
-def _millis(ts: Column) -> Column:
-    """Milliseconds since 1970 of a ``timestamp_ntz``, whatever the session's time zone."""
-    elapsed = ts - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.floor(elapsed.cast("interval second").cast("decimal(18,6)") * 1000).cast("long")
+#: A status and its time, read from the feed or, before all of those, the one that an order was placed with.
+#: ``waits``: a later batch needs the row; ``stalled``: the batch reports it.
+STATE = (T.StructType().add("order_id", "string").add("from_feed", "boolean").add("at", "timestamp_ntz")
+         .add("status", "string").add("waits", "boolean").add("stalled", "boolean"))
 
 
 def _status() -> Column:
     return F.lower(F.regexp_replace("order_status", r"^\s+|\s+$", ""))
 
 
+def _unfinished(status: str) -> Column:
+    return ~F.coalesce(F.col(status).isin(*FINISHED), F.lit(False))
+
+
 def status_events(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """``order_id, status, at, from_feed, seen``: first statuses and feed rows as one stream.
+    """``order_id, from_feed, at, status``: first statuses and feed rows as one stream.
 
-    ``seen`` drives the clock. First statuses don't move it, as orders may have
-    been placed after the feed's first rows were read.
+    An order placed with a finished status is left out: it can't stall before
+    the feed gives it another one, which counts from then on either way.
     """
-    purchase = parse_timestamp_lenient("order_purchase_timestamp")
-    first = orders.filter(purchase.isNotNull()).select(
-        "order_id", _status().alias("status"), _millis(purchase).alias("at"), F.lit(False).alias("from_feed"),
-        F.timestamp_millis(F.lit(1)).alias("seen"))
-    at = _millis(F.col("extracted_at"))
-    later = updates.filter(F.col("extracted_at").isNotNull()).select(
-        "order_id", _status().alias("status"), at.alias("at"), F.lit(True).alias("from_feed"),
-        F.timestamp_millis(at).alias("seen"))
-    return first.unionByName(later).filter(F.col("order_id").isNotNull())
-
-
-class _Order:
-    """One order's state while its new rows are worked in."""
-
-    def __init__(self, state: tuple | None, limit: int):
-        self.status, self.since, self.told, self.last_status, self.last_at = state or (None, NEVER, False, None, NEVER)
-        self.limit = limit
-        self.alerts: list[tuple[int, str | None]] = []
-
-    def settle(self) -> None:
-        """Take the latest status as final: it goes on, or a new one has begun."""
-        if self.since == NEVER or self.last_status != self.status:
-            self.status, self.since, self.told = self.last_status, self.last_at, False
-
-    def check(self, now: int) -> None:
-        """Report the settled status if it has lasted too long by ``now``."""
-        if not self.told and self.status not in FINISHED and now - self.since > self.limit:
-            self.alerts.append((self.since, self.status))
-            self.told = True
-
-    def place(self, status: str | None, at: int) -> None:
-        """The status an order started with."""
-        self.status, self.since, self.last_status = status, at, status
-
-    def read(self, status: str | None, at: int) -> None:
-        """A feed row; of several at one time, the smallest status counts, and any before none."""
-        if at == self.last_at:
-            self.last_status = min((s for s in (status, self.last_status) if s is not None), default=None)
-            return
-        if self.last_at != NEVER:
-            self.settle()
-        if self.since != NEVER:
-            self.check(at)
-        self.last_status, self.last_at = status, at
-
-
-def stalled_orders(events: DataFrame, days: int = STALLED_AFTER_DAYS) -> DataFrame:
-    """``order_id, stalled_since, order_status``: one row each time an unfinished status outlasts ``days``.
-
-    ``events`` is a stream in order of extraction time; rows of one time may
-    fall into different micro-batches. Repeats of a status neither restart nor
-    end it. Times count to the millisecond. A finished order's state is dropped
-    once it has been quiet for ``days``.
+    placed = parse_timestamp_lenient("order_purchase_timestamp")
+    first = orders.select("order_id", F.lit(False).alias("from_feed"), placed.alias("at"), _status().alias("status"))
+    later = updates.select("order_id", F.lit(True).alias("from_feed"), F.col("extracted_at").alias("at"), _status().alias("status"))
+    return first.filter(_unfinished("status")).unionByName(later).filter(F.col("at").isNotNull())
+
+
+def advance(events: DataFrame, before: str | None, now: str | None, days: int = STALLED_AFTER_DAYS) -> DataFrame:
+    """``STATE`` rows after ``events``: what still waits from earlier batches, and the new rows.
+
+    ``before`` and ``now`` are the greatest extraction times without and with
+    the new rows. A status lasts until the next other one, else until ``now``;
+    one that had lasted too long by ``before`` has been reported. Of several
+    rows at one time the smallest status counts, and any before none. Rows of
+    the latest time wait, as more of that time may follow.
     """
-    limit = days * DAY_MS
-
-    def advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        order = _Order(state.get if state.exists else None, limit)
-        now = state.getCurrentWatermarkMs()
-        if not state.hasTimedOut:
-            rows = sorted((r for chunk in chunks for r in zip(chunk["from_feed"], chunk["at"], chunk["status"])),
-                          key=lambda r: r[:2])
-            for from_feed, at, status in rows:
-                (order.read if from_feed else order.place)(None if pd.isna(status) else status, int(at))
-        # The watermark stays a millisecond behind the clock, so rows of the latest time are never late.
-        if order.last_at < now:
-            if order.last_at != NEVER:
-                order.settle()
-            order.check(now + 1)
-        status, since, told = order.status, order.since, order.told
-        if order.last_at != NEVER and (since == NEVER or order.last_status != status):
-            status, since, told = order.last_status, order.last_at, False
-        due = since + limit
-        if status in FINISHED and due < now:
-            state.remove()
-        else:
-            state.update((order.status, order.since, order.told, order.last_status, order.last_at))
-            if not told:
-                state.setTimeoutTimestamp(max(due - 1, now, 1))
-        if order.alerts:
-            since, status = zip(*order.alerts)
-            yield pd.DataFrame({"order_id": key[0], "stalled_since": pd.to_datetime(pd.Series(since), unit="ms"),
-                                "order_status": pd.Series(status, dtype=object)})
-
-    return (events.withWatermark("seen", "1 millisecond").groupBy("order_id")
-            .applyInPandasWithState(advance, ALERTS, STATE, "append", GroupStateTimeout.EventTimeTimeout))
+    clock, earlier = (F.lit(t).cast("timestamp_ntz") for t in (now, before))
+    by_time = Window.partitionBy("order_id").orderBy("from_feed", "at")
+    latest = F.col("from_feed") & F.coalesce(F.col("at") == clock, F.lit(False))
+    read = (events.filter(F.col("order_id").isNotNull()).groupBy("order_id", "from_feed", "at").agg(F.min("status").alias("status"))
+            .withColumns({"place": F.row_number().over(by_time), "last": F.lag("status").over(by_time)}))
+    begins = (F.col("place") == 1) | ~F.col("status").eqNullSafe(F.col("last"))
+    spans = read.filter(begins | latest).withColumn("next", F.lead("at").over(by_time))
+    too_long = F.expr(f"INTERVAL {days} DAY")
+    stalled = (_unfinished("status") & (F.coalesce("next", clock) > F.col("at") + too_long)
+               & ~F.coalesce(earlier > F.col("at") + too_long, F.lit(False)))
+    open_still = F.col("next").isNull() | F.coalesce(F.col("next") == clock, F.lit(False))
+    return (spans.select("order_id", "from_feed", "at", "status", (open_still & (_unfinished("status") | latest)).alias("waits"),
+                         F.coalesce(stalled, F.lit(False)).alias("stalled"))
+            .filter("waits or stalled"))
+
+
+def _publish_alerts(spark: SparkSession, table: WarehouseTable, out: str, checkpoint: str) -> None:
+    """Append the alerts of versions not read yet to ``out``; Spark's file sink writes each once."""
+    # However old, a version that has not been read still counts.
+    versions = spark.readStream.schema(STATE).option("maxFileAge", "36500d").parquet(f"{table.path}/v*")
+    alerts = versions.filter("stalled").select("order_id", F.col("at").alias("stalled_since"), F.col("status").alias("order_status"))
+    run_to_end(alerts.writeStream.format("parquet").outputMode("append").option("path", out).option("checkpointLocation", checkpoint))
 
 
 def stream_stalled_orders(orders: DataFrame, updates: DataFrame, out: str, checkpoint: str,
                           days: int = STALLED_AFTER_DAYS, stop_after_batches: int | None = None) -> None:
-    """Append alerts to the Parquet folder ``out``, each exactly once.
+    """Append alerts to the Parquet folder ``out``, each exactly once: one each time an unfinished status outlasts ``days``.
 
     ``orders`` streams the snapshot, which must be complete when the job first
-    starts; ``updates`` streams the change feed.
+    starts; ``updates`` streams the change feed in order of extraction time,
+    where rows of one time may fall into different micro-batches.
     """
-    writer = (stalled_orders(status_events(orders, updates), days).writeStream.format("parquet").outputMode("append")
-              .option("path", out).option("checkpointLocation", checkpoint))
-    run_to_end(writer, stop_after_batches)
+    spark = orders.sparkSession
+    table = WarehouseTable(spark, f"{checkpoint}/waiting_orders", "waiting_orders")
+    if not table.exists():
+        table.create(STATE)
+    seen = []
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        meta = table.meta()
+        if meta.get("batch", -1) < batch_id:
+            before = meta.get("clock")
+            read = batch.filter("from_feed").agg(F.max("at").cast("string")).first()[0]
+            now = max((t for t in (before, read) if t), default=None)
+            waiting = table.read().filter("waits").select("order_id", "from_feed", "at", "status")
+            table.truncate_reload(advance(waiting.unionByName(batch), before, now, days), {"batch": batch_id, "clock": now})
+        seen.append(batch_id)
+
+    writer = status_events(orders, updates).writeStream.foreachBatch(each).option("checkpointLocation", f"{checkpoint}/feed")
+    run_to_end(writer, stop_after_batches, lambda: len(seen))
+    _publish_alerts(spark, table, out, f"{checkpoint}/alerts")
 
 
 STALLED_ORDER_ALERTS_SQL = rf"""

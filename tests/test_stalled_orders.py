@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from salesmart.contracts import ORDER_UPDATES, ORDERS
+from salesmart.operators.warehouse import WarehouseTable
 from salesmart.sources.tables import SourceTables
 from salesmart.streaming import feeds, stalls
 from tests.conftest import assert_same_rows, duck_query
@@ -55,3 +56,13 @@ def test_stalled_orders_equal_sql_on_odd_tables(spark, tmp_path, odd_dir):
     _run(spark, str(tmp_path), slices, tables.orders)
     got = spark.read.schema(stalls.ALERTS).parquet(f"{tmp_path}/alerts").toPandas()
     assert_same_rows(got, duck_query(stalls.STALLED_ORDER_ALERTS_SQL, odd_dir))
+
+
+def test_only_unfinished_orders_are_kept_waiting(spark, tmp_path):
+    # Made-up orders and one feed row that only moves the clock.
+    snapshot = spark.createDataFrame([(o, "c", s, str(_day(0)), None, None, None, None)
+                                      for o, s in [("a", "delivered"), ("b", "shipped"), ("c", "Canceled ")]], ORDERS.schema)
+    feed = spark.createDataFrame([(None, "c", None, None, None, None, None, None, _day(5))], ORDER_UPDATES.schema)
+    _run(spark, str(tmp_path), [feed], snapshot)
+    waiting = WarehouseTable(spark, f"{tmp_path}/checkpoint/waiting_orders").read()
+    assert [r.order_id for r in waiting.collect()] == ["b"]
