@@ -25,6 +25,7 @@ from salesmart.functions.timestamps import parse_timestamp_lenient
 from salesmart.plans import marts
 from salesmart.plans.marts import DELIVERED
 from salesmart.plans.reports import distinct_lines
+from salesmart.session import stored
 from salesmart.sources.tables import SourceTables
 
 log = logging.getLogger("salesmart")
@@ -117,6 +118,8 @@ def late_delivery_model(orders: DataFrame, lines: DataFrame, products: DataFrame
                  & F.col("order_estimated_delivery_date").isNotNull())
          .withColumn("label", (F.to_date("order_delivered_customer_date")
                                > F.to_date("order_estimated_delivery_date")).cast("double")))
+    # Every step of the fit reads the features again.
+    f = stored(f.select("order_purchase_timestamp", "label", *ORDER_FEATURES), "late_delivery_features")
     train, test = _time_split(f, "order_purchase_timestamp")
     pipeline = Pipeline(stages=[*_assembled(ORDER_FEATURES),
                                 LogisticRegression(maxIter=50, regParam=0.01, labelCol="label")])
