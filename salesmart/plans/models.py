@@ -148,6 +148,9 @@ def delivery_time_model(orders: DataFrame, lines: DataFrame, products: DataFrame
     """
     f = order_features(orders, lines, products).withColumn(
         "days", _hours(F.col("order_delivered_customer_date"), F.col("order_purchase_timestamp")) / 24.0)
+    # Every step of the fit reads the features again.
+    f = stored(f.filter(F.col("order_status").isin(DELIVERED, *OPEN_STATUSES))
+               .select("order_id", "order_status", "order_purchase_timestamp", "days", *ORDER_FEATURES), "delivery_time_features")
     known = f.filter((F.col("order_status") == DELIVERED) & F.col("days").isNotNull() & (F.col("days") >= 0))
     train, test = _time_split(known, "order_purchase_timestamp")
     pipeline = Pipeline(stages=[*_assembled(ORDER_FEATURES),

@@ -64,3 +64,12 @@ def test_forecast_beats_the_mean_on_held_out_months(spark, data_root):
     mean = held_out.category.map(m[m.monthly <= "2018-05"].groupby("category").total_bills.mean())
     assert len(held_out) > 0
     assert (held_out.forecast_bills - held_out.total_bills).abs().sum() < (mean - held_out.total_bills).abs().sum()
+
+
+def test_the_fit_reads_stored_features(spark, small_dir, monkeypatch):
+    read, split = [], models._time_split
+    monkeypatch.setattr(models, "_time_split", lambda df, col: read.append(df.inputFiles()) or split(df, col))
+    models.late_delivery_model_job(spark, small_dir)
+    models.delivery_time_model_job(spark, small_dir)
+    for files, name in zip(read, ("late_delivery_features", "delivery_time_features"), strict=True):
+        assert files and all(name in f for f in files)
