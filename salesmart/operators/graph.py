@@ -4,10 +4,12 @@ Connected components use the alternating large-star / small-star rounds of
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
 every round is two aggregations and a join, the number of rounds grows with
 the logarithm of the node count, and a hub node is handled by map-side
-minimum aggregation rather than by gathering its neighbours. The minima are
-written before they are joined back, so both sides of that join are plain
-scans and AQE splits a hub's edges over many tasks. Lineage is cut with
-reliable checkpoints in the session's checkpoint folder.
+minimum aggregation rather than by gathering its neighbours. Nodes are numbered
+in their own order first, so that the rounds move numbers, not names. The minima
+are stored as files before they are joined back: a checkpoint would keep their
+partitioning, and AQE splits a hub's edges over many tasks only if both sides of
+the join are shuffled for it. Lineage is cut with reliable checkpoints in the
+session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import shared_dir
+from salesmart.operators.ranking import with_global_position
+from salesmart.session import shared_dir, stored
 
 log = logging.getLogger("salesmart")
 
@@ -30,7 +33,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def _large_star(sym: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest node of u's closed neighbourhood."""
-    m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
+    m = stored(sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "graph_minima")
     out = (sym.filter(F.col("v") > F.col("u")).join(m, "u")
            .select(F.col("v").alias("u"), F.col("m").alias("v")))
     return out.filter(F.col("u") != F.col("v"))
@@ -39,7 +42,7 @@ def _large_star(sym: DataFrame) -> DataFrame:
 def _small_star(sym: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     lower = sym.filter(F.col("v") < F.col("u"))
-    m = lower.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
+    m = stored(lower.groupBy("u").agg(F.min("v").alias("m")), "graph_minima")
     spokes = lower.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     centre = m.select("u", F.col("m").alias("v"))
     return spokes.unionByName(centre).filter(F.col("u") != F.col("v"))
@@ -52,8 +55,15 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     ``node``) adds isolated nodes. Nodes compare in the column type's order.
     Rounds run until the edges no longer change.
     """
-    shared_dir(edges.sparkSession)
-    sym = _undirected(edges).checkpoint()
+    all_nodes = (edges.select(F.col("src").alias("node"))
+                 .unionByName(edges.select(F.col("dst").alias("node"))))
+    if nodes is not None:
+        all_nodes = all_nodes.unionByName(nodes.select("node"))
+    numbered = stored(with_global_position(all_nodes.distinct(), [F.col("node")], "id"), "graph_nodes")
+    numbers = edges
+    for end in ("src", "dst"):
+        numbers = numbers.join(numbered.withColumnsRenamed({"node": end, "id": f"{end}_id"}), end).drop(end)
+    sym = _undirected(numbers.withColumnsRenamed({"src_id": "src", "dst_id": "dst"})).checkpoint()
     prev = None
     for i in itertools.count():
         star = _undirected(_large_star(sym).withColumnsRenamed({"u": "src", "v": "dst"}))
@@ -65,13 +75,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
             log.info("components converged after %d rounds", i + 1)
             break
         prev = tuple(signature)
-    links = sym.groupBy("u").agg(F.min("v").alias("m"))
-    all_nodes = (edges.select(F.col("src").alias("node"))
-                 .unionByName(edges.select(F.col("dst").alias("node"))))
-    if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node"))
-    return (all_nodes.distinct().join(links.withColumnRenamed("u", "node"), "node", "left")
-            .select("node", F.least(F.coalesce("m", "node"), F.col("node")).alias("component")))
+    links = sym.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("m"))
+    placed = numbered.join(links, "id", "left").select("node", F.least("m", "id").alias("id"))
+    return placed.join(numbered.withColumnRenamed("node", "component"), "id").select("node", "component")
 
 
 def bipartite_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e-10,

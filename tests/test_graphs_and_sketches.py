@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from salesmart.operators import graph
 from salesmart.plans import baskets, sketches
 from tests.conftest import assert_same_rows, duck_query
 
@@ -132,3 +133,13 @@ def test_heavy_hitters_cover_the_threshold(spark, data_root):
     assert not set(got.index) & set(shares[shares < 0.009].index)
     for p, s in got.items():
         assert abs(s - shares[p]) <= 0.001
+
+
+def test_rounds_move_numbers_and_read_stored_minima(spark, monkeypatch):
+    """Minima with a partitioning of their own would keep AQE from splitting the edges of a hub."""
+    rounds, star = [], graph._large_star
+    monkeypatch.setattr(graph, "_large_star", lambda sym: rounds.append((dict(sym.dtypes), (out := star(sym)).inputFiles())) or out)
+    edges = spark.createDataFrame([("hub", f"leaf{i}") for i in range(20)] + [("x", "y"), (None, "z")], "src string, dst string")
+    got = {r.node: r.component for r in graph.connected_components(edges).collect()}
+    assert got == {**{f"leaf{i}": "hub" for i in range(20)}, "hub": "hub", "x": "x", "y": "x", "z": "z", None: None}
+    assert all(types == {"u": "bigint", "v": "bigint"} and files for types, files in rounds)
