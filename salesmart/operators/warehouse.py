@@ -8,11 +8,10 @@ that another load overtook: it fails, and can be run again. The file system
 must rename folders atomically. Versions are kept; delete old ones when no
 reader needs them any more.
 
-The upsert stages its batch with exact repeats folded, then counts staged
-rows per key: a NULL key or two different rows for one key fail the load
-before anything is written to the target. Both steps are hash aggregations
-that combine map-side, so a key held by a large share of the batch is
-reduced before it is shuffled.
+The upsert stages its batch and folds exact repeats: a NULL key or two different
+rows for one key fail the load before anything is written to the target. Keys
+are first counted by a hash, combined map-side, so that only rows whose key
+may occur twice are shuffled for this.
 """
 
 from __future__ import annotations
@@ -143,6 +142,13 @@ class WarehouseTable:
         """Replace the contents with ``batch`` in one step, keeping the definition."""
         return self._publish(self.current_version(), batch, self.schema(), meta)
 
+    def put(self, staged: DataFrame, keys: Sequence[str], schema: T.StructType) -> LoadReport:
+        """Replace the rows whose key is in ``staged`` and add the others; a table that isn't there is made from ``schema``."""
+        if self.exists():
+            return self.replace_keys(staged, staged, keys)
+        self.create(schema)
+        return self.truncate_reload(staged)
+
     def replace_keys(self, rows: DataFrame, keys_df: DataFrame, keys: Sequence[str],
                      meta: dict | None = None) -> LoadReport:
         """Drop every row whose key is in ``keys_df`` and add ``rows``, in one step."""
@@ -152,24 +158,34 @@ class WarehouseTable:
 
 
 def stage_batch(batch: DataFrame, keys: Sequence[str], staging_path: str) -> tuple[DataFrame, int]:
-    """Fold exact repeats of ``batch``, write it to ``staging_path``, check its keys.
+    """Write ``batch`` to ``staging_path``, check its keys and fold its exact repeats.
 
-    Repeats fold in a hash aggregation over whole rows (combined map-side, so
-    a group of copies never lands whole in one task); the key check then
-    counts the staged rows per key. Raises ``KeyViolation`` when a key is
-    NULL or holds two different rows; nothing is written to a target then.
+    Only a hash of each row's key is shuffled to find the keys that several
+    rows may share. A row with a hash of its own is neither a repeat nor in
+    conflict, so just the others are folded and counted per key. Raises
+    ``KeyViolation`` when a key is NULL or holds two different rows; nothing is
+    written to a target then.
     """
     spark = batch.sparkSession
-    batch.distinct().write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    per_key = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    metrics = (per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-                           F.count(F.when((F.col("_n") > 1) | any_null(keys), 1)).alias("bad"))
-               .first().asDict())
-    if metrics.get("bad", 0):
+    stage = lambda df, name: df.write.mode("overwrite").parquet(f"{staging_path}/{name}")
+    staged = lambda name: spark.read.parquet(f"{staging_path}/{name}")
+    stage(batch, "rows")
+    rows = staged("rows").withColumn("_key", F.xxhash64(*keys))
+    stage(rows.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"), F.max(any_null(keys)).alias("_null"))
+          .filter("_n > 1 or _null").select("_key", "_n"), "doubtful")
+    doubtful = staged("doubtful")
+    several = doubtful.agg(F.sum("_n")).first()[0]
+    if not several:
+        return staged("rows"), staged("rows").count()
+    stage(rows.join(doubtful, "_key", "left_semi").drop("_key").distinct(), "folded")
+    folded = staged("folded")
+    per_key = folded.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    bad = per_key.filter((F.col("_n") > 1) | any_null(keys)).count()
+    if bad:
         remove_own_path(spark, staging_path)
-        raise KeyViolation(f"{metrics['bad']} key values are NULL or carry different rows")
-    return staged, int(metrics.get("rows", 0))
+        raise KeyViolation(f"{bad} key values are NULL or carry different rows")
+    single = rows.join(doubtful, "_key", "left_anti").drop("_key")
+    return single.unionByName(folded), staged("rows").count() - several + folded.count()
 
 
 def upsert(table: WarehouseTable, batch: DataFrame, keys: Sequence[str], staging_path: str,
@@ -185,9 +201,7 @@ def upsert(table: WarehouseTable, batch: DataFrame, keys: Sequence[str], staging
     """
     staged, staged_rows = stage_batch(batch, keys, staging_path)
     try:
-        if not table.exists():
-            table.create(schema or batch.schema)
-        report = table.replace_keys(staged, staged, keys)
+        report = table.put(staged, keys, schema or batch.schema)
         return LoadReport(table.name, staged_rows, report.target_rows, report.version)
     finally:
         remove_own_path(table.spark, staging_path)

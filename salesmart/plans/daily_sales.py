@@ -38,10 +38,7 @@ def load_daily_sales(orders: DataFrame, lines: DataFrame, payments: DataFrame, b
             landed = read_days(spark, f"{bronze_root}/{c.name}", first, last, c)
             staged[c.name], _ = stage_batch(conform(landed, c), c.keys, f"{staging}/{c.name}")
         for c in LOADED:
-            table = warehouse.table("public", c.name)
-            if not table.exists():
-                table.create(c.warehouse_schema)
-            table.replace_keys(staged[c.name], staged[c.name], c.keys)
+            warehouse.table("public", c.name).put(staged[c.name], c.keys, c.warehouse_schema)
     finally:
         remove_own_path(spark, staging)
 

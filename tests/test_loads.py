@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.operators.warehouse import KeyViolation, LoadOvertaken, WarehouseTable, upsert
+from salesmart.operators.warehouse import KeyViolation, LoadOvertaken, WarehouseTable, stage_batch, upsert
 from salesmart.plans import loads
 from tests.conftest import assert_same_rows, duck_query
 
@@ -175,3 +175,10 @@ def test_what_is_stored_with_a_version_goes_with_it(spark, table):
     assert table.meta() == {"batch": 7}
     table.truncate_reload(spark.createDataFrame([(4, "d")], KV))
     assert table.meta() == {}
+
+
+def test_staging_folds_only_rows_whose_key_occurs_twice(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, None)], KV)
+    staged, count = stage_batch(rows, ["k"], f"{tmp_path}/staging")
+    assert sorted(map(tuple, staged.collect())) == [(1, "a"), (2, "b"), (3, None)] and count == 3
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/staging/folded").collect()] == [(2, "b")]
