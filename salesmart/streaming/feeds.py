@@ -24,6 +24,7 @@ from salesmart.functions.timestamps import month_label, parse_timestamp_lenient,
 from salesmart.operators.warehouse import WarehouseTable, upsert
 from salesmart.plans import marts
 from salesmart.plans.marts import DELIVERED
+from salesmart.session import stored
 
 log = logging.getLogger("salesmart")
 
@@ -236,7 +237,10 @@ MART_SCHEMA = T.StructType([T.StructField("monthly", T.StringType(), True),
 
 
 def mart_from_pairs(pairs: DataFrame, dim: DataFrame) -> DataFrame:
-    """The flagship mart from per (order, product) line counts and order payment totals."""
+    """The flagship mart from per (order, product) line counts and order payment totals.
+
+    A pair's lines may be spread over several rows.
+    """
     daily = (pairs.withColumn("daily", to_day(parse_timestamp_strict("order_purchase_timestamp")))
              .groupBy("daily", "product_id")
              .agg(F.sum(F.col("paid") * F.col("lines")).alias("sales"),
@@ -255,39 +259,34 @@ def stream_sales_mart(spark: SparkSession, lines: DataFrame, orders: DataFrame,
     """Keep the flagship mart current while order lines stream in.
 
     Each line is joined to its (fixed) delivered order and the order's payment
-    total; the batch's line counts per (order, product) are added to a state
-    table, and only the mart months the batch touches are recomputed from it
-    and swapped in (the first batch, or one touching the NULL month, rebuilds
-    the mart). The state commit carries the batch id, so a replayed batch is
+    total; the batch's line counts per (order, product) are kept in a folder of
+    their own, and only the mart months the batch touches are recomputed from
+    all of them and swapped in (the first batch, or one touching the NULL month,
+    rebuilds the mart). A replayed batch writes its own folder again, so it is
     not added twice.
     """
     paid = payments.groupBy("order_id").agg(F.sum(F.col("payment_value").cast("decimal(18,2)")).alias("paid"))
-    static = (orders.filter(F.col("order_status") == DELIVERED)
-              .select("order_id", "order_purchase_timestamp").join(paid, "order_id"))
+    static = stored(orders.filter(F.col("order_status") == DELIVERED)
+                    .select("order_id", "order_purchase_timestamp").join(paid, "order_id"), "paid_orders")
     enriched = lines.select("order_id", "product_id").join(static, "order_id")
     dim = marts.dim_products(products, translation, "inner")
-    pairs = WarehouseTable(spark, f"{root}/tables/order_product_lines", "order_product_lines")
+    pairs = f"{root}/tables/order_product_lines"
     mart = WarehouseTable(spark, f"{root}/tables/sales_values_by_category", "sales_values_by_category")
-    if not pairs.exists():
-        pairs.create(PAIRS_SCHEMA)
+    if not mart.exists():
         mart.create(MART_SCHEMA)
     seen = []
 
     def each(batch_df: DataFrame, batch_id: int) -> None:
-        if pairs.meta().get("batch", -1) < batch_id:
-            new = (batch_df.groupBy("order_id", "product_id", "order_purchase_timestamp", "paid")
-                   .agg(F.count(F.lit(1)).alias("n")))
-            old = pairs.read()
-            merged = (new.join(old.select("order_id", "product_id", "lines"), ["order_id", "product_id"], "left")
-                      .select("order_id", "product_id", "order_purchase_timestamp", "paid",
-                              (F.coalesce("lines", F.lit(0)) + F.col("n")).alias("lines")))
-            pairs.replace_keys(merged, merged, ["order_id", "product_id"], meta={"batch": batch_id})
+        own = f"{pairs}/batch={batch_id}"
+        (batch_df.groupBy("order_id", "product_id", "order_purchase_timestamp", "paid")
+         .agg(F.count(F.lit(1)).alias("lines")).write.mode("overwrite").parquet(own))
         month = month_label(parse_timestamp_lenient("order_purchase_timestamp"))
-        touched = [r[0] for r in batch_df.select(month.alias("m")).distinct().collect()]
+        touched = [r[0] for r in spark.read.schema(PAIRS_SCHEMA).parquet(own).select(month.alias("m")).distinct().collect()]
+        known = spark.read.schema(PAIRS_SCHEMA).parquet(pairs)
         if None in touched or mart.meta().get("batch") is None:
-            mart.truncate_reload(mart_from_pairs(pairs.read(), dim), meta={"batch": batch_id})
+            mart.truncate_reload(mart_from_pairs(known, dim), meta={"batch": batch_id})
         elif touched:
-            fresh = mart_from_pairs(pairs.read().filter(month.isin(touched)), dim)
+            fresh = mart_from_pairs(known.filter(month.isin(touched)), dim)
             months = spark.createDataFrame([(m,) for m in touched], "monthly string")
             mart.replace_keys(fresh, months, ["monthly"], meta={"batch": batch_id})
         seen.append(batch_id)

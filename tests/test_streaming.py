@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from salesmart.contracts import ORDER_UPDATES, ORDERS
+from salesmart.contracts import LINES, ORDER_UPDATES, ORDERS, PAYMENTS, PRODUCTS, TRANSLATION
 from salesmart.operators.warehouse import WarehouseTable
 from salesmart.plans import loads
 from salesmart.streaming import feeds
@@ -117,3 +117,20 @@ def test_bronze_landing_is_exactly_once(spark, tmp_path, feed):
     assert landed.count() == len(rows)
     assert sorted(str(r.extract_day) for r in landed.select("extract_day").collect()) == sorted(
         str(r[8].date()) for r in rows)
+
+
+def test_sales_mart_adds_each_batch_without_rewriting_the_earlier_ones(spark, tmp_path):
+    # Made-up sale: two lines of one order and product arrive in different batches.
+    orders = spark.createDataFrame([("o", "c", "delivered", "2017-03-01 10:00:00", None, None, None, None)], ORDERS.schema)
+    payments = spark.createDataFrame([("o", 1, "card", 1, 12.5)], PAYMENTS.schema)
+    products = spark.createDataFrame([("p", "brinquedos", *[1] * 7)], PRODUCTS.schema)
+    translation = spark.createDataFrame([("brinquedos", "toys")], TRANSLATION.schema)
+    folder, root = f"{tmp_path}/lines", f"{tmp_path}/mart"
+    for item in (1, 2):
+        (spark.createDataFrame([("o", item, "p", "s", None, 5.0, 1.0, None, None)], LINES.schema)
+         .coalesce(1).write.mode("append").parquet(folder))
+        mart = feeds.stream_sales_mart(spark, feeds.read_feed(spark, folder, LINES.schema, files_per_batch=1),
+                                       orders, payments, products, translation, root)
+        assert [tuple(r) for r in mart.read().collect()] == [("2017-03", "toys", 12.5 * item, 1, 12.5 * item)]
+    kept = spark.read.parquet(f"{root}/tables/order_product_lines")
+    assert sorted((r.batch, r.lines) for r in kept.collect()) == [(0, 1), (1, 1)]
