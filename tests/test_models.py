@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 
+from salesmart.contracts import LINES, ORDERS, PRODUCTS
 from salesmart.plans import marts, models
 from salesmart.sources.tables import SourceTables
 
@@ -66,10 +69,20 @@ def test_forecast_beats_the_mean_on_held_out_months(spark, data_root):
     assert (held_out.forecast_bills - held_out.total_bills).abs().sum() < (mean - held_out.total_bills).abs().sum()
 
 
-def test_the_fit_reads_stored_features(spark, small_dir, monkeypatch):
+def test_the_fit_reads_stored_features(spark, monkeypatch):
+    # Made-up orders, one a day; every fifth comes late and every seventh is still on its way.
+    def order(i):
+        bought = dt.datetime(2017, 1, 1, 9) + dt.timedelta(days=i)
+        came = None if i % 7 == 0 else str(bought + dt.timedelta(days=12 if i % 5 == 0 else 6))
+        return (f"o{i}", "c", "delivered" if came else "shipped", str(bought), str(bought + dt.timedelta(hours=i % 9)), None, came,
+                str(bought + dt.timedelta(days=9)))
+
+    orders = spark.createDataFrame([order(i) for i in range(60)], ORDERS.schema)
+    lines = spark.createDataFrame([(f"o{i}", 1, f"p{i % 3}", "s", None, 5.0 + i, 1.0, None, None) for i in range(60)], LINES.schema)
+    products = spark.createDataFrame([(f"p{i}", "toys", 1, 1, 1, 100 + i, 10, 10 + i, 10) for i in range(3)], PRODUCTS.schema)
     read, split = [], models._time_split
     monkeypatch.setattr(models, "_time_split", lambda df, col: read.append(df.inputFiles()) or split(df, col))
-    models.late_delivery_model_job(spark, small_dir)
-    models.delivery_time_model_job(spark, small_dir)
+    assert models.late_delivery_model(orders, lines, products).count() == 1
+    assert models.delivery_time_model(orders, lines, products).count() == 9
     for files, name in zip(read, ("late_delivery_features", "delivery_time_features"), strict=True):
         assert files and all(name in f for f in files)
