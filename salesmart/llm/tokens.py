@@ -2,7 +2,8 @@
 
 For tokenizers that drop white space, the ids of a text are the ids of its
 white-space separated chunks one after another. Each Python worker remembers
-the ids of up to ``MAX_CHUNKS`` chunks, so a repeated chunk costs a lookup.
+the ids of chunks in arrays of about ``MAX_BYTES``, so a repeated chunk costs a
+lookup.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_CHUNKS = 1_500_000
+MAX_BYTES = 16 << 20
+LEARNT_AT_ONCE = 5000
 #: A character that stands alone between chunks while many are encoded at once.
 _MARK = "\x00"
 
@@ -34,21 +36,26 @@ class ChunkCoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _clear(self) -> None:
-        self.places: dict[str, int] = {}
+        self.known = pa.array([], pa.string())
         self.start, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    def _learn(self, chunks: list[str]) -> None:
-        plain = [c for c in chunks if _MARK not in c]
-        ids = np.array(self.tokenizer.encode_batch_fast([f" {_MARK} ".join([*plain, ""])],
-                                                        add_special_tokens=False)[0].ids, np.uint32)
-        ends = np.flatnonzero(ids == self.mark[0])
-        sizes = np.diff(ends, prepend=-1) - 1
-        odd = [self._ids(c) for c in chunks if _MARK in c]
-        sizes = np.concatenate([sizes, np.array([len(i) for i in odd], np.int64)])
-        self.places.update(zip([*plain, *(c for c in chunks if _MARK in c)],
-                               range(len(self.start) - 1, len(self.start) - 1 + len(sizes))))
-        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, ids[ids != self.mark[0]], *(np.array(i, np.uint32) for i in odd)])
+    def _learn(self, chunks: pa.Array) -> None:
+        """Remember the ids of new chunks, some at a time: the tokenizer needs many times their size."""
+        found, sizes = [self.ids], []
+        for at in range(0, len(chunks), LEARNT_AT_ONCE):
+            part = chunks.slice(at, LEARNT_AT_ONCE).to_pylist()
+            if any(_MARK in c for c in part):
+                each = [self._ids(c) for c in part]
+                found += [np.array(i, np.uint32) for i in each]
+                sizes.append(np.array([len(i) for i in each], np.int64))
+                continue
+            ids = np.array(self.tokenizer.encode_batch_fast([f" {_MARK} ".join([*part, ""])],
+                                                            add_special_tokens=False)[0].ids, np.uint32)
+            sizes.append(np.diff(np.flatnonzero(ids == self.mark[0]), prepend=-1) - 1)
+            found.append(ids[ids != self.mark[0]])
+        self.known = pa.concat_arrays([self.known, chunks])
+        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(np.concatenate(sizes))])
+        self.ids = np.concatenate(found)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, each text closed by ``end_id``, and each text's number of ids."""
@@ -59,12 +66,15 @@ class ChunkCoder:
             texts = pc.ascii_lower(texts)
         chunks = pc.ascii_split_whitespace(texts)
         words = chunks.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if len(self.places) + len(distinct) > MAX_CHUNKS:
+        distinct = words.dictionary.cast(pa.string())
+        if self.known.nbytes + self.start.nbytes + self.ids.nbytes > MAX_BYTES:
             self._clear()
-        if new := [c for c in distinct if c not in self.places]:
-            self._learn(new)
-        place = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))
+        place = pc.index_in(distinct, value_set=self.known)
+        if place.null_count:
+            new, before = place.is_null(), len(self.known)
+            self._learn(distinct.filter(new))
+            place = pc.replace_with_mask(place, new, pa.array(np.arange(before, len(self.known), dtype=np.int32)))
+        place = place.to_numpy()
         place = place[words.indices.to_numpy()]
         first, size = self.start[place], self.start[place + 1] - self.start[place]
         before = np.concatenate([[0], np.cumsum(size)])
@@ -73,6 +83,8 @@ class ChunkCoder:
         counts = np.diff(before[offsets.astype(np.int64)])
         out = np.full(len(ids) + len(counts), end_id, np.uint32)
         out[np.arange(len(ids)) + np.repeat(np.arange(len(counts)), counts)] = ids
+        del chunks, words, distinct
+        pa.default_memory_pool().release_unused()  # Arrow would keep it, and an executor has several workers
         return out, counts + 1
 
 
