@@ -14,7 +14,7 @@ from salesmart.functions.timestamps import month_label, parse_timestamp_lenient
 from salesmart.operators.warehouse import WarehouseTable
 from salesmart.plans.marts import DELIVERED
 from salesmart.plans.reports import duck_ts
-from salesmart.session import run_dir
+from salesmart.session import run_dir, stored
 from salesmart.sources.tables import SourceTables
 
 VALUES = [c for c in ORDERS.columns if c != "order_id"]
@@ -34,6 +34,19 @@ def _agreed(rows: DataFrame) -> DataFrame:
             .select("order_id", "valid_from", "row", F.col("row").eqNullSafe(F.col("other")).alias("agrees")))
 
 
+def _steps(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What ``_agreed`` returns, and the rows that may share order and time with others.
+
+    Only a hash of order and time is shuffled to find these; the rest agree
+    with themselves and stay where they are.
+    """
+    hashed = rows.withColumn("_key", F.xxhash64("order_id", "valid_from"))
+    several = stored(hashed.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("_key"), "order_times")
+    alone = hashed.join(several, "_key", "left_anti").select("order_id", "valid_from", F.struct(*VALUES).alias("row"), F.lit(True).alias("agrees"))
+    shared = hashed.join(several, "_key", "left_semi").drop("_key")
+    return alone.unionByName(_agreed(shared)), shared
+
+
 def _versions(steps: DataFrame) -> DataFrame:
     """Number the changes among ``order_id, valid_from, row, version``; only an order's first row may have a version."""
     by_time = Window.partitionBy("order_id").orderBy(F.col("valid_from").asc_nulls_first())
@@ -58,8 +71,8 @@ class OrderHistory:
     def start(self, orders: DataFrame) -> None:
         """Begin with the snapshot, whose rows are valid from an unknown time on."""
         rows = orders.select(*ORDERS.columns, F.lit(None).cast("timestamp_ntz").alias("valid_from"))
-        steps = _agreed(rows)
-        self.quarantine.replace(self._disagreeing(rows, steps))
+        steps, shared = _steps(rows)
+        self.quarantine.replace(self._disagreeing(shared))
         self.table.replace(_versions(steps.filter("agrees").withColumn("version", F.lit(None).cast("int"))))
 
     def extend(self, updates: DataFrame) -> None:
@@ -75,18 +88,19 @@ class OrderHistory:
         latest = rows.agg(F.max("valid_from").cast("string")).first()[0]
         if latest is None:
             return
-        steps = _agreed(rows)
-        doubtful = self._disagreeing(rows, steps)
+        steps, shared = _steps(rows)
+        doubtful = stored(self._disagreeing(shared), "order_doubts")
         self.quarantine.replace_keys(doubtful, doubtful, ["order_id", "valid_from"])
         new = steps.filter("agrees")
         current = (self.table.read().filter("valid_to is null").join(new.select("order_id").distinct(), "order_id", "left_semi")
                    .select("order_id", "valid_from", F.struct(*VALUES).alias("row"), "version"))
-        changed = _versions(current.unionByName(new.select("order_id", "valid_from", "row", F.lit(None).cast("int").alias("version"))))
+        changed = stored(_versions(current.unionByName(new.select("order_id", "valid_from", "row", F.lit(None).cast("int").alias("version")))),
+                         "order_changes")
         self.table.replace_keys(changed, changed, ["order_id", "version"], {"loaded_to": latest})
 
     @staticmethod
-    def _disagreeing(rows: DataFrame, steps: DataFrame) -> DataFrame:
-        bad = steps.filter("not agrees").select(F.col("order_id").alias("_id"), F.col("valid_from").alias("_time"))
+    def _disagreeing(rows: DataFrame) -> DataFrame:
+        bad = _agreed(rows).filter("not agrees").select(F.col("order_id").alias("_id"), F.col("valid_from").alias("_time"))
         return rows.distinct().join(bad, (F.col("order_id") == F.col("_id")) & F.col("valid_from").eqNullSafe(F.col("_time")), "left_semi")
 
 

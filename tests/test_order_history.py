@@ -55,6 +55,16 @@ def test_history_in_slices_equals_history_at_once(spark, tmp_path):
     assert sorted(r.order_status for r in stored.quarantine.read().collect()) == ["x", "y"]
 
 
+def test_only_rows_that_share_order_and_time_are_compared(spark):
+    at = dt.datetime(2018, 1, 1)
+    # Made-up rows: one alone at each of its times, a repeat, two that disagree.
+    rows = [(*_order("a", "x"), None), (*_order("a", "y"), at), (*_order("b", "x"), at), (*_order("b", "x"), at),
+            (*_order("c", "x"), None), (*_order("c", "y"), None)]
+    steps, shared = history._steps(spark.createDataFrame(rows, ORDER_UPDATES.schema).withColumnRenamed("extracted_at", "valid_from"))
+    assert sorted(r.order_id for r in shared.collect()) == ["b", "b", "c", "c"]
+    assert sorted((r.order_id, r.agrees) for r in steps.collect()) == [("a", True), ("a", True), ("b", True), ("c", False)]
+
+
 def test_paths_equal_brute_force(spark, small_dir):
     tables = SourceTables(spark, small_dir)
     paths = [r.path for r in history.state_paths(tables.orders, tables.updates).collect()]
