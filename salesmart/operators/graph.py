@@ -91,14 +91,22 @@ def bipartite_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float =
     sum over a's baskets of (S(basket) - x(a)), where x = r / W and S is the
     sum of x over the basket, so each iteration is two aggregations over the
     incidence. Nodes are items with at least one edge; N is their count.
+    The weights are symmetric, so Chebyshev's semi-iterative method applies: each
+    step also uses the ranks before the last, and the number of steps depends on
+    ``damping`` and ``tol``, hardly on the graph.
     Raises if the largest relative change is still ``tol`` or more after
     ``max_iter`` iterations.
     """
     spark = incidence.sparkSession
     shared_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sizes = incidence.groupBy("basket").agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") >= 2)
-    inc = incidence.join(sizes, "basket").select("basket", "item", "k")
+    # Baskets and items are numbered, and the numbers stored, so that the iterations move no names.
+    sizes = stored(incidence.groupBy("basket").agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") >= 2)
+                   .withColumn("basket_id", F.monotonically_increasing_id()), "pagerank_baskets")
+    names = stored(incidence.select("item").distinct().withColumn("item_id", F.monotonically_increasing_id()),
+                   "pagerank_items")
+    inc = stored(incidence.join(sizes, "basket").join(names, "item")
+                 .select(F.col("basket_id").alias("basket"), F.col("item_id").alias("item"), "k"), "pagerank_incidence")
     # Two copies of the fixed incidence, hash-partitioned once by item and by
     # basket, so each iteration shuffles only per-item and per-basket sums.
     by_item = inc.repartition(parts, "item").checkpoint()
@@ -109,24 +117,27 @@ def bipartite_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float =
     if n == 0:
         return spark.createDataFrame([], "item string, score double")
     base = (1.0 - damping) / n
-    ranks = weights.select("item", "W", "deg", F.lit(1.0 / n).alias("r"))
+    ranks = weights.select("item", "W", "deg", F.lit(1.0 / n).alias("r"), F.lit(1.0 / n).alias("r_before"))
+    step = 1.0
     for i in range(max_iter):
         x = ranks.select("item", (F.col("r") / F.col("W")).alias("x"))
         per_basket = by_item.select("basket", "item").join(x, "item").groupBy("basket").agg(F.sum("x").alias("S"))
         gathered = by_basket.join(per_basket, "basket").groupBy("item").agg(F.sum("S").alias("sum_s"))
         new = (ranks.join(gathered, "item")
-               .select("item", "W", "deg", "r",
+               .select("item", "W", "deg", "r", "r_before",
                        (F.lit(base) + F.lit(damping) * (F.col("sum_s") - F.col("deg") * F.col("r") / F.col("W")))
                        .alias("r_new")))
         if (i + 1) % check_every == 0:
             new = new.checkpoint()
-            change = new.agg(F.max(F.abs(F.col("r_new") - F.col("r")) / F.col("r_new"))).first()[0]
-            ranks = new.select("item", "W", "deg", F.col("r_new").alias("r"))
+            change = new.agg(F.max(F.abs((F.col("r_new") - F.col("r")) / F.col("r_new")))).first()[0]
             if change is not None and change < tol:
                 log.info("pagerank converged after %d iterations", i + 1)
                 break
-        else:
-            ranks = new.select("item", "W", "deg", F.col("r_new").alias("r"))
+        ranks = new.select("item", "W", "deg",
+                           (F.col("r_before") + F.lit(step) * (F.col("r_new") - F.col("r_before"))).alias("r"),
+                           F.col("r").alias("r_before"))
+        step = 1 / (1 - damping ** 2 * (step / 4 if i else 1 / 2))
     else:
         raise RuntimeError(f"pagerank did not converge within {max_iter} iterations")
-    return ranks.select("item", F.col("r").alias("score"))
+    return (new.select(F.col("item").alias("item_id"), F.col("r_new").alias("score")).join(names, "item_id")
+            .select("item", "score"))

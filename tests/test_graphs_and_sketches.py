@@ -89,6 +89,15 @@ def test_pagerank_matches_dense_power_iteration(spark, small_dir):
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
 
 
+def test_pagerank_of_a_long_chain_needs_few_steps(spark):
+    n = 60
+    chain = spark.createDataFrame([(f"b{i}", f"p{j}") for i in range(n - 1) for j in (i, i + 1)], "basket string, item string")
+    w = np.eye(n, k=1) + np.eye(n, k=-1)
+    want = np.linalg.solve(np.eye(n) - 0.85 * w / w.sum(axis=0), np.full(n, 0.15 / n))
+    got = {r["item"]: r["score"] for r in graph.bipartite_pagerank(chain, tol=1e-4, max_iter=25).collect()}
+    assert np.allclose([got[f"p{i}"] for i in range(n)], want, rtol=1e-4, atol=0)
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_category_rules_match_sql(spark, small_dir, odd_dir, which):
     src = small_dir if which == "small" else odd_dir
