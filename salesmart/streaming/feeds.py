@@ -14,7 +14,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +65,7 @@ def run_to_end(writer, stop_after_batches: int | None = None,
 
 # ---------------------------------------------------------------- order feed state
 
+LATEST_SCHEMA = T.StructType(ORDER_UPDATES.schema.fields + [T.StructField("versions", T.LongType(), True)])
 QUARANTINE_SCHEMA = T.StructType(ORDER_UPDATES.schema.fields + [T.StructField("reason", T.StringType(), True)])
 COUNTS_SCHEMA = T.StructType([T.StructField("order_status", T.StringType(), True),
                               T.StructField("orders", T.LongType(), True)])
@@ -75,7 +76,7 @@ class OrderFeed:
     """The warehouse orders kept current from the change feed, with its side tables.
 
     * ``base``: the snapshot the feed started from (conformed)
-    * ``latest``: per order, the distinct feed rows at its greatest extraction time
+    * ``latest``: per order, the distinct feed rows at its greatest extraction time, and how many they are
     * ``target``: warehouse orders, one row per order
     * ``quarantine``: latest rows that disagree, and rows without an order id
     * ``counts``: orders per current status
@@ -100,7 +101,7 @@ class OrderFeed:
             return
         upsert(self.target, conform(snapshot, ORDERS), ORDERS.keys, staging, ORDERS.warehouse_schema)
         self.base.replace(self.target.read(), ORDERS.warehouse_schema)
-        self.latest.create(ORDER_UPDATES.schema)
+        self.latest.create(LATEST_SCHEMA)
         self.quarantine.create(QUARANTINE_SCHEMA)
         self._commit_counts(-1)
 
@@ -112,36 +113,32 @@ class OrderFeed:
             self.counts.replace(counts, COUNTS_SCHEMA)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch of feed rows; replaying a batch is harmless."""
+        """Merge one micro-batch of feed rows; replaying a batch is harmless.
+
+        Orders and quarantine follow from ``base`` and ``latest`` alone, so a batch
+        needs one join, whose keys are all that the planner may broadcast.
+        """
         if self.counts.meta().get("batch", -1) >= batch_id:
             return
         batch = batch.persist()
         try:
-            keyed = batch.filter(F.col("order_id").isNotNull())
-            touched = keyed.select("order_id").distinct()
-            old = self.latest.read().join(touched, "order_id", "left_semi")
-            candidates = old.unionByName(keyed).distinct()
-            newest = candidates.groupBy("order_id").agg(F.max("extracted_at").alias("_t"))
-            latest = (candidates.join(newest, "order_id")
-                      .filter(F.col("extracted_at") == F.col("_t")).drop("_t"))
-            self.latest.replace_keys(latest, touched, ["order_id"])
-
-            stored = self.latest.read().join(touched, "order_id", "left_semi")
-            stored_versions = stored.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
-            agreed = stored.join(stored_versions.filter("_n = 1"), "order_id", "left_semi")
-            conflicted = stored_versions.filter("_n > 1").select("order_id")
-            applied = conform(agreed, ORDERS)
-            reverted = self.base.read().join(conflicted, "order_id", "left_semi")
-            self.target.replace_keys(applied.unionByName(reverted), touched, ["order_id"])
-
-            q_old = self.quarantine.read()
-            q_rows = (q_old.join(touched, "order_id", "left_anti")
-                      .unionByName(stored.join(conflicted, "order_id", "left_semi")
-                                   .withColumn("reason", F.lit("conflicting_latest")))
-                      .unionByName(batch.filter(F.col("order_id").isNull())
-                                   .withColumn("reason", F.lit("null_key")))
-                      .distinct())
-            self.quarantine.truncate_reload(q_rows)
+            of_order = Window.partitionBy("order_id")
+            known = self.latest.read().select(*ORDER_UPDATES.columns)
+            newest = (known.unionByName(batch.filter(F.col("order_id").isNotNull()).select(*known.columns))
+                      .withColumn("_t", F.max("extracted_at").over(of_order))
+                      .filter(F.col("extracted_at") == F.col("_t")).drop("_t").distinct())
+            self.latest.truncate_reload(newest.withColumn("versions", F.count(F.lit(1)).over(of_order)))
+
+            latest = self.latest.read()
+            applied = conform(latest.filter("versions = 1"), ORDERS)
+            untouched = self.base.read().join(applied.select("order_id"), "order_id", "left_anti")
+            self.target.truncate_reload(untouched.unionByName(applied))
+
+            null_keys = (self.quarantine.read().filter(F.col("order_id").isNull())
+                         .unionByName(batch.filter(F.col("order_id").isNull()).withColumn("reason", F.lit("null_key")))
+                         .distinct())
+            self.quarantine.truncate_reload(latest.filter("versions > 1").drop("versions")
+                                            .withColumn("reason", F.lit("conflicting_latest")).unionByName(null_keys))
             self._commit_counts(batch_id)
         finally:
             batch.unpersist()

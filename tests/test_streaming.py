@@ -73,6 +73,22 @@ def _stream(spark, folder):
     return feeds.read_feed(spark, folder, ORDER_UPDATES.schema, files_per_batch=1, glob="*.parquet")
 
 
+def test_a_batch_of_the_order_feed_needs_one_join(spark, tmp_path, monkeypatch):
+    """Every join may broadcast keys, which pass through the driver."""
+    plans, publish = [], WarehouseTable._publish
+    monkeypatch.setattr(WarehouseTable, "_publish", lambda table, base, rows, *rest: plans.append(
+        rows._jdf.queryExecution().optimizedPlan().toString()) or publish(table, base, rows, *rest))
+    state = feeds.OrderFeed(spark, str(tmp_path / "tables"))
+    state.initialize(_snapshot(spark), str(tmp_path / "staging"))
+    plans.clear()
+    # A made-up update of an order.
+    update = ("o1", "c1", "delivered", "2017-01-05 10:00:00", None, None, None, None, T(2017, 1, 12))
+    state.apply_batch(spark.createDataFrame([update], ORDER_UPDATES.schema), 0)
+    assert {r.order_id: r.order_status for r in state.target.read().collect()} == {
+        "o1": "delivered", "o2": "shipped", "o3": "processing"}
+    assert sum(plan.count("Join ") for plan in plans) == 1
+
+
 def test_order_feed_stream_equals_batch_merge(spark, tmp_path, feed):
     folder, rows = feed
     root = str(tmp_path / "stream")
