@@ -4,9 +4,9 @@ Connected components use the alternating large-star / small-star rounds of
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
 every round is two aggregations and a join, the number of rounds grows with
 the logarithm of the node count, and a hub node is handled by map-side
-minimum aggregation rather than by gathering its neighbours. Nodes are numbered
-in their own order first, so that the rounds move numbers, not names. The minima
-are stored as files before they are joined back: a checkpoint would keep their
+minimum aggregation rather than by gathering its neighbours. A node is known by a
+64-bit hash of its name, checked to be its own, so that the rounds move numbers,
+not names, and no join is needed to number the edges. The minima are stored as files before they are joined back: a checkpoint would keep their
 partitioning, and AQE splits a hub's edges over many tasks only if both sides of
 the join are shuffled for it. Lineage is cut with reliable checkpoints in the
 session's checkpoint folder.
@@ -20,7 +20,6 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.ranking import with_global_position
 from salesmart.session import shared_dir, stored
 
 log = logging.getLogger("salesmart")
@@ -48,6 +47,14 @@ def _small_star(sym: DataFrame) -> DataFrame:
     return spokes.unionByName(centre).filter(F.col("u") != F.col("v"))
 
 
+def _hashed(nodes: DataFrame) -> tuple[DataFrame, int]:
+    """``id, node`` for each distinct node, and a seed with which no two of them share the hash ``id``."""
+    for seed in itertools.count():
+        named = stored(nodes.select(F.xxhash64(F.lit(seed), "node").alias("id"), "node").distinct(), "graph_nodes")
+        if named.groupBy("id").count().filter("count > 1").isEmpty():
+            return named, seed
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``node, component``: each node with the smallest node of its component.
 
@@ -55,15 +62,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     ``node``) adds isolated nodes. Nodes compare in the column type's order.
     Rounds run until the edges no longer change.
     """
+    edges = stored(edges.select("src", "dst"), "graph_edges")
     all_nodes = (edges.select(F.col("src").alias("node"))
                  .unionByName(edges.select(F.col("dst").alias("node"))))
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node"))
-    numbered = stored(with_global_position(all_nodes.distinct(), [F.col("node")], "id"), "graph_nodes")
-    numbers = edges
-    for end in ("src", "dst"):
-        numbers = numbers.join(numbered.withColumnsRenamed({"node": end, "id": f"{end}_id"}), end).drop(end)
-    sym = _undirected(numbers.withColumnsRenamed({"src_id": "src", "dst_id": "dst"})).checkpoint()
+    named, seed = _hashed(all_nodes)
+    sym = _undirected(edges.dropna().select(*(F.xxhash64(F.lit(seed), end).alias(end) for end in ("src", "dst")))).checkpoint()
     prev = None
     for i in itertools.count():
         star = _undirected(_large_star(sym).withColumnsRenamed({"u": "src", "v": "dst"}))
@@ -76,8 +81,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
             break
         prev = tuple(signature)
     links = sym.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("m"))
-    placed = numbered.join(links, "id", "left").select("node", F.least("m", "id").alias("id"))
-    return placed.join(numbered.withColumnRenamed("node", "component"), "id").select("node", "component")
+    placed = stored(named.join(links, "id", "left").select("node", F.coalesce(F.least("m", "id"), "id").alias("id")),
+                    "graph_members")
+    smallest = stored(placed.groupBy("id").agg(F.min("node").alias("component")), "graph_components")
+    return placed.join(smallest, "id").select("node", "component")
 
 
 def bipartite_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e-10,

@@ -38,8 +38,8 @@ def product_copurchase_components(lines: DataFrame) -> DataFrame:
 
 def customer_seller_components(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """``node_key, component_id`` of the graph linking buyers to the sellers they bought from."""
-    buyers = orders.filter(F.col("customer_id").isNotNull()).select("order_id", "customer_id").distinct()
-    edges = (lines.filter(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
+    buyers = orders.filter(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
+    edges = (lines.filter(F.col("seller_id").isNotNull()).select("order_id", "seller_id")
              .join(buyers, "order_id")
              .select(F.concat(F.lit("c:"), "customer_id").alias("src"),
                      F.concat(F.lit("s:"), "seller_id").alias("dst"))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.operators import graph
 from salesmart.plans import baskets, sketches
@@ -152,3 +154,11 @@ def test_rounds_move_numbers_and_read_stored_minima(spark, monkeypatch):
     got = {r.node: r.component for r in graph.connected_components(edges).collect()}
     assert got == {**{f"leaf{i}": "hub" for i in range(20)}, "hub": "hub", "x": "x", "y": "x", "z": "z", None: None}
     assert all(types == {"u": "bigint", "v": "bigint"} and files for types, files in rounds)
+
+
+def test_components_compute_their_edges_once(spark):
+    # Each computation of these edges names its nodes anew.
+    name = F.udf(lambda _: uuid.uuid4().hex).asNondeterministic()
+    edges = spark.range(20).select(name("id").alias("src"), name("id").alias("dst"))
+    sizes = graph.connected_components(edges).groupBy("component").count().collect()
+    assert [r["count"] for r in sizes] == [2] * 20
