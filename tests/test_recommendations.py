@@ -48,3 +48,11 @@ def test_every_buyer_of_the_odd_tables_gets_new_products(spark, odd_dir):
 def test_no_purchases_give_no_recommendations(spark):
     none = spark.createDataFrame([], BOUGHT)
     assert recommend.recommend_products(none, none.select("customer_id")).isEmpty()
+
+
+def test_no_join_moves_the_unrolled_lists(spark):
+    # Made-up purchases.
+    draw = random.Random(5)
+    bought = spark.createDataFrame([(f"b{b}", f"p{p}", 1.0) for b in range(200) for p in draw.sample(range(40), 5)], BOUGHT)
+    plan = recommend.recommend_products(bought, bought.select("customer_id"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan[:plan.index("Generate")]
