@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.functions.packing import pack_text
 from salesmart.operators.quality import any_null
 
 log = logging.getLogger("salesmart")
@@ -34,6 +35,9 @@ log = logging.getLogger("salesmart")
 #: A file that holds what a caller stores with a version; Parquet readers pass over it.
 NOTE = "_note.json"
 
+#: Of written tables: ids of hex digits take half the space that they take with Parquet's default.
+COMPRESSION = "zstd"
+
 
 class KeyViolation(ValueError):
     """A batch holds a NULL key or two different rows for one key."""
@@ -113,7 +117,8 @@ class WarehouseTable:
         final = f"{self.path}/v{version:08d}"
         jvm, fs = self.spark._jvm, _fs(self.spark, self.path)
         try:
-            rows.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]).write.parquet(draft)
+            (rows.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+             .write.option("compression", COMPRESSION).parquet(draft))
             if meta:
                 note = fs.create(_jpath(self.spark, f"{draft}/{NOTE}"), False)
                 note.write(bytearray(json.dumps(meta).encode("utf-8")))
@@ -142,23 +147,49 @@ class WarehouseTable:
         """Replace the contents with ``batch`` in one step, keeping the definition."""
         return self._publish(self.current_version(), batch, self.schema(), meta)
 
-    def put(self, staged: DataFrame, keys: Sequence[str], schema: T.StructType) -> LoadReport:
+    def put(self, staged: DataFrame, staged_rows: int, keys: Sequence[str], schema: T.StructType) -> LoadReport:
         """Replace the rows whose key is in ``staged`` and add the others; a table that isn't there is made from ``schema``."""
-        if self.exists():
+        if not self.exists():
+            self.create(schema)
+            return self.truncate_reload(staged)
+        if 2 * staged_rows < self.read().count():
             return self.replace_keys(staged, staged, keys)
-        self.create(schema)
-        return self.truncate_reload(staged)
+        return self._replace_most(staged, keys)
+
+    def _replace_most(self, staged: DataFrame, keys: Sequence[str]) -> LoadReport:
+        """As ``replace_keys``, for a batch about as large as the table or larger.
+
+        Few rows may stay then. Their keys are found first, from keys alone, so
+        that the rows to be dropped need not be shuffled.
+        """
+        base, current, path = self.current_version(), self.read(), f"{self.path}/_staying_{uuid.uuid4().hex}"
+        packed = [(pack_text(F.col(k)) if current.schema[k].dataType == T.StringType() else F.col(k)).alias(f"_{k}") for k in keys]
+        try:
+            (current.select(*packed).join(staged.select(*packed), [f"_{k}" for k in keys], "left_anti")
+             .write.option("compression", COMPRESSION).parquet(path))
+            staying = self.spark.read.parquet(path)
+            same = [key.eqNullSafe(staying[f"_{k}"]) for k, key in zip(keys, packed)]
+            kept = current.join(staying, same, "left_semi")
+            return self._publish(base, kept.unionByName(staged.select(*current.columns)), current.schema)
+        finally:
+            remove_own_path(self.spark, path)
 
     def replace_keys(self, rows: DataFrame, keys_df: DataFrame, keys: Sequence[str],
                      meta: dict | None = None) -> LoadReport:
         """Drop every row whose key is in ``keys_df`` and add ``rows``, in one step."""
         base, current = self.current_version(), self.read()
-        kept = current.join(keys_df.select(*keys).distinct(), list(keys), "left_anti").select(*current.columns)
+        kept = current.join(keys_df.select(*keys), list(keys), "left_anti").select(*current.columns)
         return self._publish(base, kept.unionByName(rows.select(*current.columns)), current.schema, meta)
 
 
 def stage_batch(batch: DataFrame, keys: Sequence[str], staging_path: str) -> tuple[DataFrame, int]:
-    """Write ``batch`` to ``staging_path``, check its keys and fold its exact repeats.
+    """Write ``batch`` to ``staging_path``, then ``fold_batch`` it there."""
+    batch.write.mode("overwrite").parquet(f"{staging_path}/rows")
+    return fold_batch(batch.sparkSession.read.parquet(f"{staging_path}/rows"), keys, staging_path)
+
+
+def fold_batch(rows: DataFrame, keys: Sequence[str], staging_path: str) -> tuple[DataFrame, int]:
+    """Check the keys of ``rows``, read from written files, and fold exact repeats; returns the rows left and their number.
 
     Only a hash of each row's key is shuffled to find the keys that several
     rows may share. A row with a hash of its own is neither a repeat nor in
@@ -166,26 +197,25 @@ def stage_batch(batch: DataFrame, keys: Sequence[str], staging_path: str) -> tup
     ``KeyViolation`` when a key is NULL or holds two different rows; nothing is
     written to a target then.
     """
-    spark = batch.sparkSession
+    spark = rows.sparkSession
     stage = lambda df, name: df.write.mode("overwrite").parquet(f"{staging_path}/{name}")
     staged = lambda name: spark.read.parquet(f"{staging_path}/{name}")
-    stage(batch, "rows")
-    rows = staged("rows").withColumn("_key", F.xxhash64(*keys))
-    stage(rows.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"), F.max(any_null(keys)).alias("_null"))
+    hashed = rows.withColumn("_key", F.xxhash64(*keys))
+    stage(hashed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"), F.max(any_null(keys)).alias("_null"))
           .filter("_n > 1 or _null").select("_key", "_n"), "doubtful")
     doubtful = staged("doubtful")
     several = doubtful.agg(F.sum("_n")).first()[0]
     if not several:
-        return staged("rows"), staged("rows").count()
-    stage(rows.join(doubtful, "_key", "left_semi").drop("_key").distinct(), "folded")
+        return rows, rows.count()
+    stage(hashed.join(doubtful, "_key", "left_semi").drop("_key").distinct(), "folded")
     folded = staged("folded")
     per_key = folded.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     bad = per_key.filter((F.col("_n") > 1) | any_null(keys)).count()
     if bad:
         remove_own_path(spark, staging_path)
         raise KeyViolation(f"{bad} key values are NULL or carry different rows")
-    single = rows.join(doubtful, "_key", "left_anti").drop("_key")
-    return single.unionByName(folded), staged("rows").count() - several + folded.count()
+    single = hashed.join(doubtful, "_key", "left_anti").drop("_key")
+    return single.unionByName(folded), rows.count() - several + folded.count()
 
 
 def upsert(table: WarehouseTable, batch: DataFrame, keys: Sequence[str], staging_path: str,
@@ -201,7 +231,7 @@ def upsert(table: WarehouseTable, batch: DataFrame, keys: Sequence[str], staging
     """
     staged, staged_rows = stage_batch(batch, keys, staging_path)
     try:
-        report = table.put(staged, keys, schema or batch.schema)
+        report = table.put(staged, staged_rows, keys, schema or batch.schema)
         return LoadReport(table.name, staged_rows, report.target_rows, report.version)
     finally:
         remove_own_path(table.spark, staging_path)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.contracts import LINES, ORDERS, PAYMENTS, conform
+from salesmart.functions.packing import pack_rows, pack_text
 from salesmart.functions.timestamps import to_day
-from salesmart.operators.warehouse import remove_own_path, stage_batch
+from salesmart.operators.warehouse import fold_batch, remove_own_path
 from salesmart.plans.loads import (DAY_COLUMN, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, UPSERT_LINES_WAREHOUSE_SQL,
                                    UPSERT_PAYMENTS_WAREHOUSE_SQL, Warehouse, day_range_sql, extract_days, land_dated, read_days)
 from salesmart.session import run_dir
@@ -28,17 +29,17 @@ def load_daily_sales(orders: DataFrame, lines: DataFrame, payments: DataFrame, b
     """
     spark = orders.sparkSession
     dated = extract_days(orders, first, last)
-    days = dated.select(F.col("order_id").alias("_order_id"), DAY_COLUMN).distinct()
-    of_day = lambda rows: rows.join(days, F.col("order_id") == F.col("_order_id")).drop("_order_id")
+    days = dated.select(pack_text(F.col("order_id")).alias("_order"), DAY_COLUMN).repartition("_order").distinct()
+    of_day = lambda rows: pack_rows(rows).join(days, F.col("order_id") == F.col("_order")).drop("_order")
     for contract, batch in zip(LOADED, (dated, of_day(lines), of_day(payments))):
         land_dated(batch.select(*contract.columns, DAY_COLUMN), f"{bronze_root}/{contract.name}", first, last)
     staging, staged = warehouse.staging(), {}
     try:
         for c in LOADED:
             landed = read_days(spark, f"{bronze_root}/{c.name}", first, last, c)
-            staged[c.name], _ = stage_batch(conform(landed, c), c.keys, f"{staging}/{c.name}")
+            staged[c.name] = fold_batch(conform(landed, c), c.keys, f"{staging}/{c.name}")
         for c in LOADED:
-            warehouse.table("public", c.name).put(staged[c.name], c.keys, c.warehouse_schema)
+            warehouse.table("public", c.name).put(*staged[c.name], c.keys, c.warehouse_schema)
     finally:
         remove_own_path(spark, staging)
 
@@ -49,10 +50,10 @@ def sales_by_day(warehouse: Warehouse) -> DataFrame:
     Lines and payments are added up per order first, so none counts twice.
     """
     def per_order(table: str, count: str, money: str, total: str) -> DataFrame:
-        return (warehouse.table("public", table).read().groupBy(F.col("order_id").alias(f"_{count}"))
+        return (pack_rows(warehouse.table("public", table).read()).groupBy(F.col("order_id").alias(f"_{count}"))
                 .agg(F.count(F.lit(1)).alias(count), F.sum(money).alias(total)))
 
-    orders = warehouse.table("public", ORDERS.name).read()
+    orders = pack_rows(warehouse.table("public", ORDERS.name).read())
     whole = (orders.select("order_id", to_day("order_purchase_timestamp").alias("purchase_day"))
              .join(per_order(LINES.name, "lines", "price", "item_sales"), F.col("order_id") == F.col("_lines"), "left")
              .join(per_order(PAYMENTS.name, "payments", "payment_value", "paid"), F.col("order_id") == F.col("_payments"), "left"))

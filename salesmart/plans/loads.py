@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.contracts import LINES, ORDERS, PAYMENTS, PRODUCTS, TableContract, conform
+from salesmart.functions.packing import pack_rows, unpack_rows
 from salesmart.functions.timestamps import is_valid_timestamp_text, parse_timestamp_lenient, to_day
-from salesmart.operators.warehouse import LoadReport, WarehouseTable, _fs, _jpath, upsert
+from salesmart.operators.warehouse import COMPRESSION, LoadReport, WarehouseTable, _fs, _jpath, upsert
 from salesmart.session import run_dir
 from salesmart.sources.lake import Lake, counted_write
 from salesmart.sources.tables import SourceTables
@@ -93,23 +94,30 @@ def existing_day_partitions(spark: SparkSession, root: str) -> set[dt.date]:
     return out
 
 
+def _day_files(spark: SparkSession, root: str, schema: T.StructType) -> set[str]:
+    """The files in the day partitions under ``root``."""
+    return set(spark.read.schema(schema).parquet(root).inputFiles()) if existing_day_partitions(spark, root) else set()
+
+
 def land_dated(batch: DataFrame, bronze_root: str, first: dt.date, last: dt.date) -> set[dt.date]:
     """Replace the bronze partitions of ``first..last`` with ``batch``, whose rows carry their ``purchase_date``.
 
     Days with rows are written with dynamic partition overwrite in one job
-    that spreads a large day over several tasks; requested days that had a
-    partition but now have no rows are overwritten with an empty set, so no
-    stale rows survive. The source is read again to find those only when the
-    range had partitions before. Returns the days that now have a partition.
+    that spreads a large day over several tasks. A requested day that still has
+    a file from before that got no rows; it is overwritten with an empty set, so no
+    stale rows survive. Rows may come packed (``pack_rows``) and are landed as
+    text. Returns the days that now have a partition.
     """
     spark = batch.sparkSession
-    before = {d for d in existing_day_partitions(spark, bronze_root) if first <= d <= last}
-    (batch.hint("rebalance", F.col(DAY_COLUMN)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = unpack_rows(pack_rows(batch).hint("rebalance", F.col(DAY_COLUMN)))
+    before = _day_files(spark, bronze_root, rows.schema)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
      .partitionBy(DAY_COLUMN).parquet(bronze_root))
     if before:
-        landed = {r[0] for r in batch.select(DAY_COLUMN).distinct().collect()}
-        empty = spark.createDataFrame([], batch.drop(DAY_COLUMN).schema)
-        for day in sorted(before - landed):
+        untouched = before & _day_files(spark, bronze_root, rows.schema)
+        days = {dt.date.fromisoformat(f.rsplit(f"/{DAY_COLUMN}=", 1)[1].split("/")[0]) for f in untouched}
+        empty = spark.createDataFrame([], rows.drop(DAY_COLUMN).schema)
+        for day in sorted(d for d in days if first <= d <= last):
             empty.write.mode("overwrite").parquet(_partition_path(bronze_root, day))
     return {d for d in existing_day_partitions(spark, bronze_root) if first <= d <= last}
 
