@@ -116,7 +116,8 @@ class OrderFeed:
         """Merge one micro-batch of feed rows; replaying a batch is harmless.
 
         Orders and quarantine follow from ``base`` and ``latest`` alone, so a batch
-        needs one join, whose keys are all that the planner may broadcast.
+        needs one join. Its keys grow with the feed, so they are shuffled and never
+        broadcast, which would send them through the driver in every batch.
         """
         if self.counts.meta().get("batch", -1) >= batch_id:
             return
@@ -131,7 +132,7 @@ class OrderFeed:
 
             latest = self.latest.read()
             applied = conform(latest.filter("versions = 1"), ORDERS)
-            untouched = self.base.read().join(applied.select("order_id"), "order_id", "left_anti")
+            untouched = self.base.read().join(applied.select("order_id").hint("merge"), "order_id", "left_anti")
             self.target.truncate_reload(untouched.unionByName(applied))
 
             null_keys = (self.quarantine.read().filter(F.col("order_id").isNull())

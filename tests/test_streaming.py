@@ -150,3 +150,16 @@ def test_sales_mart_adds_each_batch_without_rewriting_the_earlier_ones(spark, tm
         assert [tuple(r) for r in mart.read().collect()] == [("2017-03", "toys", 12.5 * item, 1, 12.5 * item)]
     kept = spark.read.parquet(f"{root}/tables/order_product_lines")
     assert sorted((r.batch, r.lines) for r in kept.collect()) == [(0, 1), (1, 1)]
+
+
+def test_feed_keys_are_not_broadcast(spark, tmp_path, monkeypatch):
+    # Made-up orders: one is updated, one stays.
+    row = lambda o, status: (o, "c", status, "2018-01-01 10:00:00", *[None] * 4)
+    state, plans = feeds.OrderFeed(spark, f"{tmp_path}/t"), []
+    state.initialize(spark.createDataFrame([row("a", "created"), row("b", "created")], ORDERS.schema), f"{tmp_path}/s")
+    reload = WarehouseTable.truncate_reload
+    monkeypatch.setattr(WarehouseTable, "truncate_reload", lambda self, batch, meta=None: (
+        plans.append(batch._jdf.queryExecution().executedPlan().toString()), reload(self, batch, meta))[1])
+    state.apply_batch(spark.createDataFrame([(*row("a", "shipped"), dt.datetime(2018, 1, 2))], ORDER_UPDATES.schema), 0)
+    assert {(r.order_id, r.order_status) for r in state.target.read().collect()} == {("a", "shipped"), ("b", "created")}
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
